@@ -6,13 +6,13 @@ q = v[floor h] + (h - floor h)(v[ceil h] - v[floor h]).  A value's bin is the
 number of edges strictly below it, so the minimum is in bin 0, equal values
 share a bin and tied edges leave bins empty.
 
-Finding order statistics exactly without pulling values into one task:
-values are first collapsed to (value, count); approximate quantiles of the
-distinct values split them into range buckets of similar size; per-bucket
-totals (a few dozen rows) give each bucket's rank offset; a running sum inside
-each bucket then gives every distinct value its rank interval, and only the
-values covering the wanted ranks are kept.  Work and memory per task stay
-bounded by the bucket size, whatever the number of members.
+Finding order statistics exactly without pulling values into one task: an
+approximate quantile sketch (rank error at most n/accuracy) gives, for each
+wanted rank, a value bracket that should contain it.  One pass then counts the
+values below each bracket and ranks only the values inside it (about
+4n/accuracy of them), which yields the exact order statistic.  Whether each
+bracket really held its rank is checked; a miss widens the brackets and
+repeats, so the result is exact whatever the sketch does.
 """
 
 from __future__ import annotations
@@ -23,9 +23,19 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+_TARGETS = T.StructType([
+    T.StructField("tfeature", T.StringType()),
+    T.StructField("t", T.IntegerType()),
+    T.StructField("lo_v", T.DoubleType()),
+    T.StructField("hi_v", T.DoubleType()),
+    T.StructField("r_lo", T.LongType()),
+    T.StructField("r_hi", T.LongType()),
+])
+
 
 def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
     """(feature, value) rows for the non-null, non-NaN values of ``cols`` as doubles."""
@@ -36,47 +46,74 @@ def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], probs=QUARTILES,
-                    buckets: int = 64, accuracy: int = 10_000) -> DataFrame:
-    """Exact linear-interpolation quantiles of each column: (feature, n, edges)."""
+                    accuracy: int = 10_000, max_rounds: int = 6) -> dict:
+    """Exact linear-interpolation quantiles: {column: (n, [edge per prob] or None)}."""
+    spark = df.sparkSession
     vals = long_values(df, cols)
-    counts = vals.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    splits = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy("feature").agg(
-        F.percentile_approx("value", splits, accuracy).alias("bounds"))
-    keyed = (counts.join(F.broadcast(bounds), "feature")
-             .withColumn("bucket", F.expr("size(filter(bounds, b -> b < value))"))
-             .drop("bounds"))
-    totals = keyed.groupBy("feature", "bucket").agg(F.sum("cnt").alias("rows"))
-    before = Window.partitionBy("feature").orderBy("bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "feature", "bucket",
-        F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"),
-        F.sum("rows").over(Window.partitionBy("feature")).alias("n"))
-    running = Window.partitionBy("feature", "bucket").orderBy("value").rowsBetween(
+    probs = [float(p) for p in probs]
+    delta = 2.0 / accuracy
+    for _ in range(max_rounds):
+        lows = [max(0.0, p - delta) for p in probs]
+        highs = [min(1.0, p + delta) for p in probs]
+        sketch = {r["feature"]: (int(r["n"]), r["q"]) for r in
+                  vals.groupBy("feature").agg(F.count(F.lit(1)).alias("n"),
+                                              F.percentile_approx("value", lows + highs,
+                                                                  accuracy).alias("q"))
+                  .collect()}
+        targets, wanted = [], {}
+        for c, (n, q) in sketch.items():
+            for t, p in enumerate(probs):
+                h = p * (n - 1)
+                r_lo, r_hi = math.floor(h), math.ceil(h)
+                targets.append((c, t, float(q[t]), float(q[t + len(probs)]), r_lo, r_hi))
+                wanted[(c, t)] = (h - r_lo, r_lo, r_hi)
+        found = _rank_values(spark, vals, targets) if targets else {}
+        if all(k in found and r_lo in found[k] and r_hi in found[k]
+               for k, (_, r_lo, r_hi) in wanted.items()):
+            out = {}
+            for c in cols:
+                if c not in sketch:
+                    out[c] = (0, None)
+                    continue
+                edges = []
+                for t in range(len(probs)):
+                    frac, r_lo, r_hi = wanted[(c, t)]
+                    v_lo, v_hi = found[(c, t)][r_lo], found[(c, t)][r_hi]
+                    edges.append(v_lo + frac * (v_hi - v_lo))
+                out[c] = (sketch[c][0], edges)
+            return out
+        delta *= 8
+    raise RuntimeError("exact quantile brackets did not converge")
+
+
+def _rank_values(spark: SparkSession, vals: DataFrame, targets: list[tuple]) -> dict:
+    """{(feature, t): {rank: value}} for the ranks r_lo and r_hi of each target bracket."""
+    tg = F.broadcast(spark.createDataFrame(targets, _TARGETS))
+    on_feature = vals.join(tg, F.col("feature") == F.col("tfeature"))
+    below = (on_feature.groupBy("feature", "t")
+             .agg(F.sum((F.col("value") < F.col("lo_v")).cast("long")).alias("below")))
+    inside = (on_feature.where(F.col("value").between(F.col("lo_v"), F.col("hi_v")))
+              .groupBy("feature", "t", "value", "r_lo", "r_hi")
+              .agg(F.count(F.lit(1)).alias("cnt")))
+    run = Window.partitionBy("feature", "t").orderBy("value").rowsBetween(
         Window.unboundedPreceding, 0)
-    ranked = (keyed.join(F.broadcast(offsets.drop("n")), ["feature", "bucket"])
-              .withColumn("end", F.col("offset") + F.sum("cnt").over(running))
-              .withColumn("start", F.col("end") - F.col("cnt"))
-              .select(F.col("feature").alias("rfeature"), "value", "start", "end"))
-    targets = (offsets.groupBy("feature").agg(F.max("n").alias("n"))
-               .select("feature", "n",
-                       F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("pi", "p"))
-               .withColumn("h", F.col("p") * (F.col("n") - 1))
-               .withColumn("lo", F.floor("h"))
-               .withColumn("hi", F.ceil("h"))
-               .withColumn("frac", F.col("h") - F.col("lo")))
-    covers_lo = (F.col("lo") >= F.col("start")) & (F.col("lo") < F.col("end"))
-    covers_hi = (F.col("hi") >= F.col("start")) & (F.col("hi") < F.col("end"))
-    hits = ranked.join(F.broadcast(targets),
-                       (F.col("rfeature") == F.col("feature")) & (covers_lo | covers_hi))
-    edges = (hits.groupBy("feature", "n", "pi", "frac")
-             .agg(F.max(F.when(covers_lo, F.col("value"))).alias("vlo"),
-                  F.max(F.when(covers_hi, F.col("value"))).alias("vhi"))
-             .withColumn("edge", F.col("vlo") + F.col("frac") * (F.col("vhi") - F.col("vlo"))))
-    return (edges.groupBy("feature", "n")
-            .agg(F.array_sort(F.collect_list(F.struct("pi", "edge"))).alias("e"))
-            .select("feature", "n", F.col("e.edge").alias("edges")))
+    ranked = (inside.withColumn("end", F.sum("cnt").over(run))
+              .join(below, ["feature", "t"])
+              .withColumn("end", F.col("end") + F.col("below"))
+              .withColumn("start", F.col("end") - F.col("cnt")))
+    covers_lo = (F.col("r_lo") >= F.col("start")) & (F.col("r_lo") < F.col("end"))
+    covers_hi = (F.col("r_hi") >= F.col("start")) & (F.col("r_hi") < F.col("end"))
+    hits = ranked.where(covers_lo | covers_hi).select(
+        "feature", "t", "value", "r_lo", "r_hi", covers_lo.alias("is_lo"),
+        covers_hi.alias("is_hi")).collect()
+    found: dict = {}
+    for h in hits:
+        d = found.setdefault((h["feature"], h["t"]), {})
+        if h["is_lo"]:
+            d[h["r_lo"]] = h["value"]
+        if h["is_hi"]:
+            d[h["r_hi"]] = h["value"]
+    return found
 
 
 def approx_quantiles(df: DataFrame, cols: list[str], probs=QUARTILES,
@@ -110,9 +147,10 @@ class QuantileEdges:
     @classmethod
     def fit(cls, df: DataFrame, cols: list[str], probs=QUARTILES, exact: bool = True,
             accuracy: int = 10_000) -> "QuantileEdges":
-        table = (exact_quantiles(df, cols, probs) if exact
-                 else approx_quantiles(df, cols, probs, accuracy))
-        rows = {r["feature"]: r for r in table.collect()}
+        if exact:
+            res = exact_quantiles(df, cols, probs)
+            return cls({c: res[c][1] for c in cols}, {c: res[c][0] for c in cols})
+        rows = {r["feature"]: r for r in approx_quantiles(df, cols, probs, accuracy).collect()}
         edges = {c: ([float(x) for x in rows[c]["edges"]] if c in rows else None) for c in cols}
         counts = {c: int(rows[c]["n"]) if c in rows else 0 for c in cols}
         return cls(edges, counts)

@@ -15,6 +15,7 @@ from basketlens.operators.joins import skew_aware_join
 from basketlens.operators.lines import enrich
 from basketlens.operators.reports import rounded_share
 from basketlens.plans.common import METHODS, MemberStudy
+from basketlens.plans.sql_fragments import MEMBERS
 
 
 def method_label_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +139,95 @@ def label_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("line_id", "member_number", "year_month", "amount",
                          F.explode(pairs).alias("p")).select(
         "line_id", "member_number", "year_month", "amount", "p.method", "p.label")
+
+
+# DuckDB restatements of the jobs above, used as independent checks.
+METHOD_LABEL_TABLE_SQL = "WITH " + MEMBERS + "\nSELECT * FROM labels"
+
+_COUNTS = """,
+counts AS (SELECT method, label, count(*) AS members FROM long_labels GROUP BY method, label),
+total AS (SELECT count(*) AS n FROM labels)"""
+
+CLUSTER_PROFILES_SQL = "WITH " + MEMBERS + _COUNTS + """
+SELECT l.method, l.label, count(*) AS members,
+       avg(CAST(m.recency AS DOUBLE)) AS recency_mean,
+       avg(CAST(m.frequency AS DOUBLE)) AS frequency_mean,
+       avg(CAST(m.monetary AS DOUBLE)) AS monetary_mean,
+       avg(CAST(m.category_diversity AS DOUBLE)) AS category_diversity_mean,
+       round_even(100.0 * count(*) / (SELECT n FROM total), 2) AS percent
+FROM long_labels l JOIN members m USING (member_number)
+GROUP BY l.method, l.label"""
+
+METHOD_SUMMARIES_SQL = "WITH " + MEMBERS + _COUNTS + """
+SELECT method, label, members, round_even(100.0 * members / (SELECT n FROM total), 2) AS percent
+FROM counts"""
+
+METHOD_SHARE_MATRIX_SQL = "WITH " + MEMBERS + _COUNTS + """,
+pct AS (SELECT method, label, round_even(100.0 * members / (SELECT n FROM total), 2) AS p
+        FROM counts)
+SELECT label,
+       max(CASE WHEN method = 'rfm' THEN p END) AS rfm,
+       max(CASE WHEN method = 'tier' THEN p END) AS tier,
+       max(CASE WHEN method = 'score' THEN p END) AS score,
+       max(CASE WHEN method = 'value' THEN p END) AS value
+FROM pct GROUP BY label"""
+
+METHOD_SHARES_SQL = "WITH " + MEMBERS + _COUNTS + """,
+pct AS (SELECT method, label, round_even(100.0 * members / (SELECT n FROM total), 2) AS p
+        FROM counts)
+SELECT l.member_number,
+       (SELECT p FROM pct WHERE method = 'rfm' AND label = l.rfm) AS rfm_percent,
+       (SELECT p FROM pct WHERE method = 'tier' AND label = l.tier) AS tier_percent,
+       (SELECT p FROM pct WHERE method = 'score' AND label = l.score) AS score_percent,
+       (SELECT p FROM pct WHERE method = 'value' AND label = l.value) AS value_percent
+FROM labels l"""
+
+DISTINCT_LABELS_SQL = "WITH " + MEMBERS + """
+SELECT method, count(DISTINCT label) AS clusters, list_sort(list(DISTINCT label)) AS labels
+FROM long_labels GROUP BY method"""
+
+PROFILES_UNION_SQL = "WITH " + MEMBERS + """,
+prof AS (
+    SELECT l.method, l.label,
+           avg(CAST(m.recency AS DOUBLE)) AS recency_mean,
+           avg(CAST(m.frequency AS DOUBLE)) AS frequency_mean,
+           avg(CAST(m.monetary AS DOUBLE)) AS monetary_mean,
+           avg(CAST(m.category_diversity AS DOUBLE)) AS category_diversity_mean
+    FROM long_labels l JOIN members m USING (member_number) GROUP BY l.method, l.label
+)
+SELECT method, recency_mean, frequency_mean, monetary_mean, category_diversity_mean,
+       CASE WHEN method = 'rfm' THEN label END AS rfm_label,
+       CASE WHEN method = 'tier' THEN label END AS tier_label,
+       CASE WHEN method = 'score' THEN label END AS score_label,
+       CASE WHEN method = 'value' THEN label END AS value_label
+FROM prof"""
+
+_MEMBER_ROWS = """,
+member_rows AS (
+    SELECT j.line_id, j.member_number, strftime(j.purchased_at, '%Y-%m') AS year_month,
+           CAST(j.items * j.price AS DECIMAL(38,2)) AS amount, j.purchased_at
+    FROM joined j WHERE j.member_number IS NOT NULL
+)"""
+
+MONTHLY_SPEND_TREND_SQL = "WITH " + MEMBERS + _MEMBER_ROWS + """
+SELECT l.method, r.year_month, l.label, CAST(coalesce(sum(r.amount), 0) AS DECIMAL(38,2)) AS amount
+FROM member_rows r JOIN long_labels l USING (member_number)
+WHERE r.purchased_at IS NOT NULL
+GROUP BY l.method, r.year_month, l.label"""
+
+MONTHLY_SPEND_FILLED_SQL = "WITH " + MEMBERS + _MEMBER_ROWS + """,
+trend AS (
+    SELECT l.method, r.year_month, l.label, sum(r.amount) AS amount
+    FROM member_rows r JOIN long_labels l USING (member_number)
+    WHERE r.purchased_at IS NOT NULL
+    GROUP BY l.method, r.year_month, l.label
+),
+months AS (SELECT DISTINCT year_month FROM member_rows WHERE purchased_at IS NOT NULL),
+method_labels AS (SELECT DISTINCT method, label FROM long_labels)
+SELECT ml.method, mo.year_month, ml.label, CAST(coalesce(t.amount, 0) AS DECIMAL(38,2)) AS amount
+FROM method_labels ml CROSS JOIN months mo
+LEFT JOIN trend t ON t.method = ml.method AND t.label = ml.label AND t.year_month = mo.year_month"""
+
+LABEL_PURCHASE_LINES_SQL = "WITH " + MEMBERS + _MEMBER_ROWS + """
+SELECT r.line_id, r.member_number, r.year_month, r.amount, l.method, l.label
+FROM member_rows r JOIN long_labels l USING (member_number)"""

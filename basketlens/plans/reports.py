@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators.reports import equal_width_histogram, group_profile, ranked_counts, share
 from basketlens.plans.common import MemberStudy
+from basketlens.plans.sql_fragments import MEMBERS, features_cte
 from basketlens.sources import tables
 
 SEGMENT_REPORT_COLUMNS = ["segment", "members", "recency_mean", "frequency_mean",
@@ -98,3 +99,83 @@ def input_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB restatements of the jobs above, used as independent checks.
+RFM_SEGMENT_REPORT_SQL = "WITH " + MEMBERS + """
+SELECT segment, count(*) AS members,
+       avg(CAST(recency AS DOUBLE)) AS recency_mean,
+       avg(CAST(frequency AS DOUBLE)) AS frequency_mean,
+       avg(CAST(monetary AS DOUBLE)) AS monetary_mean,
+       avg(CAST(category_diversity AS DOUBLE)) AS category_diversity_mean,
+       100.0 * count(*) / (SELECT count(*) FROM members) AS percent
+FROM members GROUP BY segment"""
+
+SEGMENT_SHARE_SQL = "WITH " + MEMBERS + """
+SELECT member_number, segment,
+       100.0 * count(*) OVER (PARTITION BY segment) / (SELECT count(*) FROM members) AS percent
+FROM members"""
+
+SCORE_DISTRIBUTION_SQL = "WITH " + MEMBERS + """
+SELECT score_name, score, count(*) AS members FROM (
+    SELECT 'r_score' AS score_name, r_score AS score FROM members
+    UNION ALL SELECT 'f_score', f_score FROM members
+    UNION ALL SELECT 'm_score', m_score FROM members)
+GROUP BY score_name, score"""
+
+SEGMENT_COUNTS_SQL = "WITH " + MEMBERS + """
+SELECT rule, segment, members,
+       CAST(row_number() OVER (PARTITION BY rule ORDER BY members DESC, segment ASC)
+            AS INTEGER) AS rank
+FROM (SELECT rule, segment, count(*) AS members FROM (
+          SELECT 'score' AS rule, score_segment AS segment FROM members
+          UNION ALL SELECT 'value', value_segment FROM members)
+      GROUP BY rule, segment)"""
+
+FEATURE_HISTOGRAMS_SQL = "WITH " + features_cte() + """,
+longv AS (
+    SELECT 'recency' AS feature, CAST(recency AS DOUBLE) AS value FROM features
+    UNION ALL SELECT 'frequency', CAST(frequency AS DOUBLE) FROM features
+    UNION ALL SELECT 'monetary', CAST(monetary AS DOUBLE) FROM features
+),
+stats AS (
+    SELECT feature,
+           CASE WHEN max(value) = min(value) THEN min(value) - 0.5 ELSE min(value) END AS lo,
+           CASE WHEN max(value) = min(value) THEN max(value) + 0.5 ELSE max(value) END AS hi
+    FROM longv WHERE value IS NOT NULL GROUP BY feature
+),
+grid AS (
+    SELECT feature, CAST(b AS INTEGER) AS bin, lo + (b - 1) * ((hi - lo) / 20) AS lower,
+           lo + b * ((hi - lo) / 20) AS upper
+    FROM stats, range(1, 21) r(b)
+)
+SELECT g.feature, g.bin, g.lower, g.upper,
+       (SELECT count(*) FROM longv v WHERE v.feature = g.feature AND v.value IS NOT NULL
+          AND v.value >= g.lower AND (v.value < g.upper OR g.bin = 20)) AS members
+FROM grid g"""
+
+PREVIEW_CUSTOMERS_SQL = "WITH " + MEMBERS + """
+SELECT member_number, recency, frequency, monetary, category_diversity, rfm_score, segment
+FROM members ORDER BY member_number LIMIT 10"""
+
+PROFILE_CAPTIONS_SQL = "WITH " + MEMBERS + """
+SELECT segment,
+       segment || chr(10)
+       || CAST(CAST(round_even(avg(CAST(recency AS DOUBLE)), 0) AS BIGINT) AS VARCHAR) || ' days'
+       || chr(10)
+       || CAST(CAST(round_even(avg(CAST(frequency AS DOUBLE)), 0) AS BIGINT) AS VARCHAR)
+       || ' orders' || chr(10)
+       || CAST(CAST(round_even(avg(CAST(monetary AS DOUBLE)), 0) AS BIGINT) AS VARCHAR) || ' $'
+       || chr(10) || CAST(count(*) AS VARCHAR) || ' customers ('
+       || printf('%.2f', round_even(100.0 * count(*) / (SELECT count(*) FROM members), 2))
+       || '%)' AS caption
+FROM members GROUP BY segment"""
+
+INPUT_SHAPES_SQL = """
+SELECT 'purchase_lines' AS table_name, count(*) AS rows, 6 AS columns,
+       count(DISTINCT line_id) AS distinct_first FROM purchase_lines
+UNION ALL SELECT 'products', count(*), 4, count(DISTINCT product_id) FROM products
+UNION ALL SELECT 'product_revisions', count(*), 6, count(DISTINCT revision_id)
+          FROM product_revisions
+UNION ALL SELECT 'score_uploads', count(*), 5, count(DISTINCT row_id) FROM score_uploads
+UNION ALL SELECT 'value_uploads', count(*), 6, count(DISTINCT row_id) FROM value_uploads"""

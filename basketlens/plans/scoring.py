@@ -9,6 +9,7 @@ from basketlens.operators.features import FEATURES
 from basketlens.operators.quantiles import QuantileEdges, long_values
 from basketlens.operators.scoring import RfmModel
 from basketlens.plans.common import MemberStudy
+from basketlens.plans.sql_fragments import MEMBERS, features_cte
 
 
 def quartile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +77,64 @@ def classify_raw(spark: SparkSession, data_dir: str, r_thresh: float = 90, f_thr
     return f.select("member_number", "recency", "frequency",
                     F.col("monetary").cast("double").alias("monetary"),
                     F.col("value_segment").alias("segment"))
+
+
+# DuckDB restatements of the jobs above, used as independent checks.
+QUARTILE_BINS_SQL = "WITH " + features_cte() + """,
+longv AS (
+    SELECT member_number, 'recency' AS feature, CAST(recency AS DOUBLE) AS value FROM features
+    UNION ALL SELECT member_number, 'frequency', CAST(frequency AS DOUBLE) FROM features
+    UNION ALL SELECT member_number, 'monetary', CAST(monetary AS DOUBLE) FROM features
+    UNION ALL SELECT member_number, 'category_diversity', CAST(category_diversity AS DOUBLE)
+              FROM features
+),
+e AS (SELECT feature, quantile_cont(value, [0.25, 0.5, 0.75]) AS q FROM longv GROUP BY feature)
+SELECT member_number, longv.feature, value,
+       CAST((value > q[1])::INTEGER + (value > q[2])::INTEGER + (value > q[3])::INTEGER
+            AS INTEGER) AS bin
+FROM longv JOIN e ON longv.feature = e.feature"""
+
+RFM_SCORES_SQL = ("WITH " + MEMBERS + "\nSELECT member_number, r_score, f_score, m_score, "
+                  "rfm_score FROM members")
+
+RFM_CLUSTERS_SQL = "WITH " + MEMBERS + "\nSELECT member_number, rfm_score, rfm_cluster FROM members"
+
+RFM_TIERS_SQL = "WITH " + MEMBERS + "\nSELECT member_number, rfm_score, segment FROM members"
+
+CLASSIFY_SCORES_SQL = ("WITH " + MEMBERS + "\nSELECT member_number, r_score AS r, f_score AS f, "
+                       "m_score AS m, score_segment AS segment FROM members")
+
+CLASSIFY_RAW_SQL = ("WITH " + MEMBERS + "\nSELECT member_number, recency, frequency, "
+                    "CAST(monetary AS DOUBLE) AS monetary, value_segment AS segment FROM members")
+
+RFM_CODES_ZERO_ON_TIES_SQL = "WITH " + MEMBERS + """,
+qe AS (
+    SELECT quantile_cont(CAST(recency AS DOUBLE), [0.25, 0.5, 0.75]) AS re,
+           quantile_cont(CAST(frequency AS DOUBLE), [0.25, 0.5, 0.75]) AS fe,
+           quantile_cont(CAST(monetary AS DOUBLE), [0.25, 0.5, 0.75]) AS me,
+           quantile_cont(CAST(category_diversity AS DOUBLE), [0.25, 0.5, 0.75]) AS de
+    FROM imputed
+),
+tie AS (
+    SELECT (re[1] = re[2] OR re[2] = re[3] OR re[1] = re[3]
+            OR fe[1] = fe[2] OR fe[2] = fe[3] OR fe[1] = fe[3]
+            OR me[1] = me[2] OR me[2] = me[3] OR me[1] = me[3]
+            OR de[1] = de[2] OR de[2] = de[3] OR de[1] = de[3]) AS tied, * FROM qe
+),
+codes AS (
+    SELECT member_number, tied,
+        CASE WHEN tied THEN 0 ELSE (recency > re[1])::INT + (recency > re[2])::INT
+             + (recency > re[3])::INT END AS r_code,
+        CASE WHEN tied THEN 0 ELSE (frequency > fe[1])::INT + (frequency > fe[2])::INT
+             + (frequency > fe[3])::INT END AS f_code,
+        CASE WHEN tied THEN 0 ELSE (CAST(monetary AS DOUBLE) > me[1])::INT
+             + (CAST(monetary AS DOUBLE) > me[2])::INT
+             + (CAST(monetary AS DOUBLE) > me[3])::INT END AS m_code,
+        CASE WHEN tied THEN 0 ELSE (category_diversity > de[1])::INT
+             + (category_diversity > de[2])::INT + (category_diversity > de[3])::INT END AS d_code
+    FROM imputed, tie
+)
+SELECT member_number, CAST(r_code AS INTEGER) AS r_code, CAST(f_code AS INTEGER) AS f_code,
+       CAST(m_code AS INTEGER) AS m_code, CAST(d_code AS INTEGER) AS d_code,
+       CAST(r_code + f_code + m_code AS INTEGER) AS code_sum, tied AS edges_tied
+FROM codes"""
