@@ -14,9 +14,14 @@ from basketlens.functions.dates import purchase_time, year_month
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``line_id``; ``loaded_at`` (when present) is the earliest load."""
+    """One row per ``line_id``; ``loaded_at`` (when present) is the earliest load.
+
+    Copies carry the same content, so each field takes any non-null value among
+    the copies: a field lost in one delivery is recovered from another.
+    """
     others = [c for c in lines.columns if c != "line_id"]
-    aggs = [F.min(c).alias(c) if c == "loaded_at" else F.any_value(c).alias(c) for c in others]
+    aggs = [F.min(c).alias(c) if c == "loaded_at" else F.any_value(c, True).alias(c)
+            for c in others]
     if not aggs:
         return lines.select("line_id").distinct()
     return lines.groupBy("line_id").agg(*aggs)

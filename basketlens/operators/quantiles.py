@@ -46,26 +46,37 @@ def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], probs=QUARTILES,
-                    accuracy: int = 10_000, max_rounds: int = 6) -> dict:
-    """Exact linear-interpolation quantiles: {column: (n, [edge per prob] or None)}."""
+                    accuracy: int = 10_000, max_rounds: int = 4) -> dict:
+    """Exact linear-interpolation quantiles: {column: (n, [edge per prob] or None)}.
+
+    The sketch is read at a geometric grid of offsets around each probability,
+    so once n is known the narrowest bracket whose rank margin covers the
+    sketch error (n/accuracy) plus rounding can be chosen without another pass.
+    """
     spark = df.sparkSession
     vals = long_values(df, cols)
     probs = [float(p) for p in probs]
-    delta = 2.0 / accuracy
+    offsets = [2.0 ** j / accuracy for j in range(int(math.log2(accuracy)) + 2)]
+    grid = sorted({min(1.0, max(0.0, p + sgn * d)) for p in probs for d in offsets
+                   for sgn in (-1, 1)} | {0.0, 1.0})
+    sketch = {r["feature"]: (int(r["n"]), dict(zip(grid, r["q"]))) for r in
+              vals.groupBy("feature").agg(F.count(F.lit(1)).alias("n"),
+                                          F.percentile_approx("value", grid,
+                                                              accuracy).alias("q"))
+              .collect()}
+    margin_ranks = 2.0
     for _ in range(max_rounds):
-        lows = [max(0.0, p - delta) for p in probs]
-        highs = [min(1.0, p + delta) for p in probs]
-        sketch = {r["feature"]: (int(r["n"]), r["q"]) for r in
-                  vals.groupBy("feature").agg(F.count(F.lit(1)).alias("n"),
-                                              F.percentile_approx("value", lows + highs,
-                                                                  accuracy).alias("q"))
-                  .collect()}
         targets, wanted = [], {}
         for c, (n, q) in sketch.items():
+            need = margin_ranks + 2.0 * n / accuracy
             for t, p in enumerate(probs):
                 h = p * (n - 1)
+                d = next((d for d in offsets if d * max(n - 1, 1) >= need), 1.0)
+                lo_p, hi_p = max(0.0, p - d), min(1.0, p + d)
+                lo_v = q[min(grid, key=lambda g: abs(g - lo_p))] if d < 1.0 else q[0.0]
+                hi_v = q[min(grid, key=lambda g: abs(g - hi_p))] if d < 1.0 else q[1.0]
                 r_lo, r_hi = math.floor(h), math.ceil(h)
-                targets.append((c, t, float(q[t]), float(q[t + len(probs)]), r_lo, r_hi))
+                targets.append((c, t, float(lo_v), float(hi_v), r_lo, r_hi))
                 wanted[(c, t)] = (h - r_lo, r_lo, r_hi)
         found = _rank_values(spark, vals, targets) if targets else {}
         if all(k in found and r_lo in found[k] and r_hi in found[k]
@@ -82,7 +93,7 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs=QUARTILES,
                     edges.append(v_lo + frac * (v_hi - v_lo))
                 out[c] = (sketch[c][0], edges)
             return out
-        delta *= 8
+        margin_ranks *= 16
     raise RuntimeError("exact quantile brackets did not converge")
 
 

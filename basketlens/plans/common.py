@@ -1,9 +1,9 @@
 """Shared building blocks of the member jobs.
 
-``MemberStudy`` derives, once per job, the member feature table and everything
-computed from it.  The feature table is written to the shared folder and read
-back, so later fits and reports reuse it instead of re-reading the purchase
-lines, and a lost executor only costs a re-read of finished files.
+``MemberStudy`` derives, once per job, the member table and everything computed
+from it.  The member aggregates are written to the shared folder and read back,
+so later fits and reports reuse them instead of re-reading the purchase lines,
+and a lost executor only costs a re-read of finished files.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ from basketlens.sources import tables
 METHODS = ["rfm", "tier", "score", "value"]
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the shared folder and return the stored table."""
+def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` (to ``path``, or a new folder under the shared folder) and
+    return the stored table."""
     spark = df.sparkSession
-    path = scratch_path(spark, name)
+    path = path or scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -41,11 +42,16 @@ class MemberStudy:
         self.products = products if products is not None else tables.products(spark, data_dir)
         self.store = store
 
+    @cached_property
+    def aggregates(self) -> DataFrame:
+        """Stored member aggregates (one row per member plus the null member)."""
+        a = feat.member_aggregates(self.lines, self.products)
+        return materialize(a, "member-aggregates") if self.store else a
+
     @cached_property
     def features(self) -> DataFrame:
         """member_number, recency, frequency, monetary, category_diversity."""
-        f = feat.customer_features(self.lines, self.products)
-        return materialize(f, "member-features") if self.store else f
+        return feat.features_from_aggregates(self.aggregates)
 
     @cached_property
     def imputed(self) -> DataFrame:
