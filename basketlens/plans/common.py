@@ -15,22 +15,13 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import features as feat
 from basketlens.operators.scoring import RfmModel, score_labels, tiers, value_labels
-from basketlens.session import scratch_path
+from basketlens.operators.staging import materialize
 from basketlens.sources import tables
 
 # Labelling methods compared by the method reports, in report order.
 METHODS = ["rfm", "tier", "score", "value"]
 
 
-def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write ``df`` (to ``path``, or a new folder under the shared folder) and
-    return the stored table."""
-    spark = df.sparkSession
-    path = path or scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 class MemberStudy:
     """Member features, RFM scores and rule labellings of one set of inputs."""
 
