@@ -22,6 +22,7 @@ from basketlens.operators.features import FEATURES
 from basketlens.operators.models import SegmentModel
 from basketlens.operators.scaling import Standardizer
 from basketlens.plans.common import MemberStudy
+from basketlens.plans.sql_fragments import MEMBERS
 from basketlens.session import scratch_path
 from basketlens.sources import tables
 
@@ -217,3 +218,89 @@ def model_roundtrip(spark: SparkSession, data_dir: str, model_dir: str | None =
                                        F.col("rfm_score").alias("rfm_score_loaded"))
     return a.join(b, "member_number").join(ra, "member_number").join(rb, "member_number").select(
         "member_number", "cluster_saved", "cluster_loaded", "rfm_score_saved", "rfm_score_loaded")
+
+
+# DuckDB restatements of the exact jobs above, used as independent checks.
+_SCALED = MEMBERS + """,
+dbl AS (
+    SELECT member_number, CAST(recency AS DOUBLE) AS r, CAST(frequency AS DOUBLE) AS f,
+           CAST(monetary AS DOUBLE) AS m, CAST(category_diversity AS DOUBLE) AS d
+    FROM imputed
+),
+moments AS (
+    SELECT avg(r) AS mr, stddev_pop(r) AS sr, avg(f) AS mf, stddev_pop(f) AS sf,
+           avg(m) AS mm, stddev_pop(m) AS sm, avg(d) AS md, stddev_pop(d) AS sd,
+           stddev_samp(r) AS tr, stddev_samp(f) AS tf, stddev_samp(m) AS tm,
+           stddev_samp(d) AS td
+    FROM dbl
+),
+z AS (
+    SELECT member_number,
+           CASE WHEN coalesce(sr, 0) = 0 THEN 0.0 ELSE (r - mr) / sr END AS z_recency,
+           CASE WHEN coalesce(sf, 0) = 0 THEN 0.0 ELSE (f - mf) / sf END AS z_frequency,
+           CASE WHEN coalesce(sm, 0) = 0 THEN 0.0 ELSE (m - mm) / sm END AS z_monetary,
+           CASE WHEN coalesce(sd, 0) = 0 THEN 0.0 ELSE (d - md) / sd END AS z_category_diversity
+    FROM dbl, moments
+)"""
+
+STANDARDIZE_FEATURES_SQL = "WITH " + _SCALED + "\nSELECT * FROM z"
+
+STANDARDIZE_SAMPLE_SQL = "WITH " + _SCALED + """
+SELECT member_number,
+       [CASE WHEN coalesce(tr, 0) = 0 THEN 0.0 ELSE (r - mr) / tr END,
+        CASE WHEN coalesce(tf, 0) = 0 THEN 0.0 ELSE (f - mf) / tf END,
+        CASE WHEN coalesce(tm, 0) = 0 THEN 0.0 ELSE (m - mm) / tm END,
+        CASE WHEN coalesce(td, 0) = 0 THEN 0.0 ELSE (d - md) / td END] AS scaled
+FROM dbl, moments"""
+
+PREDICT_RFM_CLUSTER_SQL = "WITH " + MEMBERS + """,
+up AS (
+    SELECT row_id,
+           CASE WHEN isnan(recency) THEN NULL ELSE recency END AS recency,
+           CASE WHEN isnan(frequency) THEN NULL ELSE frequency END AS frequency,
+           CASE WHEN isnan(monetary) THEN NULL ELSE monetary END AS monetary
+    FROM value_uploads
+),
+sc AS (
+    SELECT row_id,
+           CAST(4 - ((recency > re[1])::INT + (recency > re[2])::INT + (recency > re[3])::INT)
+                AS INTEGER) AS r_score,
+           CAST(1 + (frequency > fe[1])::INT + (frequency > fe[2])::INT + (frequency > fe[3])::INT
+                AS INTEGER) AS f_score,
+           CAST(1 + (monetary > me[1])::INT + (monetary > me[2])::INT + (monetary > me[3])::INT
+                AS INTEGER) AS m_score
+    FROM up, edges
+),
+tot AS (SELECT *, CAST(r_score + f_score + m_score AS INTEGER) AS rfm_score FROM sc)
+SELECT row_id, r_score, f_score, m_score, rfm_score,
+       CAST((rfm_score > se[1])::INT + (rfm_score > se[2])::INT + (rfm_score > se[3])::INT
+            AS INTEGER) AS rfm_cluster
+FROM tot, score_edges"""
+
+PREDICT_NEAREST_CENTROID_SQL = "WITH " + _SCALED + """,
+cent AS (
+    SELECT m.rfm_cluster AS cluster, avg(z.z_recency) AS c0, avg(z.z_frequency) AS c1,
+           avg(z.z_monetary) AS c2, avg(z.z_category_diversity) AS c3
+    FROM z JOIN members m USING (member_number) GROUP BY m.rfm_cluster
+),
+up AS (
+    SELECT row_id,
+           CASE WHEN isnan(recency) OR coalesce(sr, 0) = 0 THEN NULL ELSE (recency - mr) / sr END AS u0,
+           CASE WHEN isnan(frequency) OR coalesce(sf, 0) = 0 THEN NULL ELSE (frequency - mf) / sf END AS u1,
+           CASE WHEN isnan(monetary) OR coalesce(sm, 0) = 0 THEN NULL ELSE (monetary - mm) / sm END AS u2,
+           CASE WHEN isnan(category_diversity) OR coalesce(sd, 0) = 0 THEN NULL
+                ELSE (category_diversity - md) / sd END AS u3
+    FROM value_uploads, moments
+),
+dist AS (
+    SELECT row_id, cluster,
+           (u0 - c0) * (u0 - c0) + (u1 - c1) * (u1 - c1) + (u2 - c2) * (u2 - c2)
+           + (u3 - c3) * (u3 - c3) AS d2,
+           row_number() OVER (PARTITION BY row_id ORDER BY
+               (u0 - c0) * (u0 - c0) + (u1 - c1) * (u1 - c1) + (u2 - c2) * (u2 - c2)
+               + (u3 - c3) * (u3 - c3), cluster) AS rn
+    FROM up, cent
+    WHERE u0 IS NOT NULL AND u1 IS NOT NULL AND u2 IS NOT NULL AND u3 IS NOT NULL
+)
+SELECT v.row_id, CAST(d.cluster AS INTEGER) AS cluster, sqrt(d.d2) AS distance
+FROM value_uploads v LEFT JOIN dist d ON v.row_id = d.row_id AND d.rn = 1"""
