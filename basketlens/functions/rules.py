@@ -19,7 +19,7 @@ LOST = "Lost Customers"
 AT_RISK_LOST = "At Risk/Lost"
 NEW_REGULAR = "New/Regular Customers"
 
-# Seven-label scheme found in the shipped bulk prediction output.
+# Seven-label scheme for bulk score uploads.
 CHAMPIONS = "Champions"
 FREQUENT = "Frequent Buyers"
 BIG_SPENDERS = "Big Spenders"

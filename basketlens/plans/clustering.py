@@ -21,6 +21,7 @@ from basketlens.operators.clustering import (Centroids, fit_mixture, kmeans_best
 from basketlens.operators.features import FEATURES
 from basketlens.operators.models import SegmentModel
 from basketlens.operators.scaling import Standardizer
+from basketlens.operators.staging import materialize
 from basketlens.plans.common import MemberStudy
 from basketlens.plans.sql_fragments import MEMBERS
 from basketlens.session import scratch_path
@@ -104,20 +105,18 @@ def kmeans_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ClusterStudy(spark, data_dir).kmeans_labels.select("member_number", "cluster")
 
 
-def kmeans_single(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 42,
-                  max_iter: int = 20) -> DataFrame:
+def kmeans_single(spark: SparkSession, data_dir: str | None, k: int = 4, seed: int = 42,
+                  max_iter: int = 20, study: MemberStudy | None = None) -> DataFrame:
     """One-start k-means (at most 20 iterations) on sample-scaled vectors."""
     from pyspark.ml.clustering import KMeans
-    vecs = sample_scaled(MemberStudy(spark, data_dir).imputed).persist()
-    try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
-                       predictionCol="cluster").fit(vecs.select("features"))
-        centers = Centroids(list(range(len(model.clusterCenters()))),
-                            [list(map(float, c)) for c in model.clusterCenters()])
-        cid, _ = centers.nearest(vector_to_array("features"))
-        return vecs.select("member_number", cid.alias("cluster"))
-    finally:
-        pass
+    st = study or MemberStudy(spark, data_dir)
+    vecs = materialize(sample_scaled(st.imputed), "sample-scaled")
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
+                   predictionCol="cluster").fit(vecs.select("features"))
+    centers = Centroids(list(range(len(model.clusterCenters()))),
+                        [list(map(float, c)) for c in model.clusterCenters()])
+    cid, _ = centers.nearest(vector_to_array("features"))
+    return vecs.select("member_number", cid.alias("cluster"))
 
 
 def gaussian_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
