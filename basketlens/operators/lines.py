@@ -70,8 +70,9 @@ def enrich(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     Unknown or null product ids keep one row with null product fields.
     """
+    from basketlens.operators.sizing import broadcast_if_small
     dl = with_purchase_time(distinct_lines(lines.drop("loaded_at")))
-    cat = products.select("product_id", "product_name", "price", "category")
+    cat = broadcast_if_small(products.select("product_id", "product_name", "price", "category"))
     out = dl.join(cat, "product_id", "left")
     return out.select(
         "line_id", "member_number", "purchased_at", "product_id", "items",

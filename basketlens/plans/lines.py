@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.dates import (floor_days_between, purchase_time, purchase_time_strict,
                                         shift_days, year_month)
 from basketlens.operators.lines import distinct_lines, enrich
+from basketlens.operators.sizing import broadcast_if_small
 from basketlens.plans.sql_fragments import LINES
 from basketlens.session import scratch_path
 from basketlens.sources import tables
@@ -90,7 +91,7 @@ def ingest_purchase_lines(spark: SparkSession, data_dir: str, out_dir: str | Non
 def unmatched_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose product is missing from the catalogue, per product id (nulls as one row)."""
     dl = distinct_lines(tables.purchase_lines(spark, data_dir).drop("loaded_at"))
-    known = tables.products(spark, data_dir).select("product_id").distinct()
+    known = broadcast_if_small(tables.products(spark, data_dir).select("product_id").distinct())
     unmatched = dl.join(known, "product_id", "left_anti")
     return (unmatched.withColumn("purchased_at", purchase_time("purchase_date"))
             .groupBy("product_id")
