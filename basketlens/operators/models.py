@@ -7,7 +7,6 @@ import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketlens.operators.clustering import Centroids
 from basketlens.operators.scaling import Standardizer
@@ -39,7 +38,3 @@ class SegmentModel:
         c = json.loads(spark.read.parquet(f"{path}/centroids").first()["params"])
         return cls(Standardizer.load(spark, f"{path}/scaler"), Centroids(c["ids"], c["centers"]),
                    RfmModel.load(spark, f"{path}/rfm"))
-
-
-def lit_array(values: list[float]):
-    return F.array(*[F.lit(float(v)) for v in values])
