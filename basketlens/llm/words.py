@@ -61,6 +61,16 @@ class Words:
     offsets: np.ndarray  # int64, one more than documents
     data: np.ndarray     # the bytes of the texts, case folded if asked for
     bounds: np.ndarray   # byte offsets of the texts in ``data``
+    sums: np.ndarray     # prefix sums of the keyed bytes
+
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of any byte ranges of ``data``."""
+        return mix((self.sums[ends] - self.sums[starts]) * _TABLES.down[starts])
+
+    def per_document(self, values: np.ndarray) -> np.ndarray:
+        """Sums over each document of numbers given per word."""
+        sums = np.concatenate([[0], np.cumsum(values)])
+        return np.diff(sums[self.offsets])
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of ``length`` consecutive words at each word, and which of them fit
@@ -134,8 +144,14 @@ def _words(data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray, values: np
         marked = marked[(before >= 97) & (before <= 122)]
         opens[marked] = closes[marked] = True
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
-    up, down = _TABLES.upto(len(data))
+    up, _ = _TABLES.upto(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * up[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, bounds).astype(np.int64), data, bounds)
+    found = Words(np.zeros(0, np.uint64), starts, ends, np.searchsorted(starts, bounds).astype(np.int64), data, bounds, sums)
+    found.hashes = found.spans(starts, ends)
+    return found
+
+
+def hashes_of(text: str, separators: bytes = WHITE_SPACE) -> np.ndarray:
+    """Hashes of the words of one short text, as ``slabs`` gives them."""
+    return next(slabs(pa.array([text]), separators, fold_case=True))[2].hashes
