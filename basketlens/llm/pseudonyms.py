@@ -24,6 +24,8 @@ ANY = "|".join([EMAIL, SECRET, ADDRESS, DATE, PHONE, PERSON_NUMBER, CARD])
 #: Dates from 1800 to 2199 form the days below this product; others are left as they are.
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)
 ROUNDS = 8
+#: For trials only: pass a secret of your own to publish texts.
+EXAMPLE_KEY = "change this key"
 
 
 def _digest(key: str, step: Column, half: Column) -> Column:
@@ -135,6 +137,6 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text")
     return docs.withColumn(text_column, F.when(text.rlike(ANY), joined).otherwise(text))
 
 
-def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str = "change this key") -> DataFrame:
+def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str = EXAMPLE_KEY) -> DataFrame:
     """All documents, with pseudonyms in place of personal data."""
     return replace_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"), key)
