@@ -70,8 +70,8 @@ def _deal(docs: np.ndarray, hashes: np.ndarray, blocks: int, every: bool) -> Ite
                 yield _pack(block, done, docs[rows], hashes[rows])
 
 
-def _shared(parts: pd.DataFrame, every: bool) -> pd.DataFrame:
-    """``doc_id, hashes``: the hashes of one block that documents share."""
+def _shared(parts: pd.DataFrame, every: bool, groups: int) -> pd.DataFrame:
+    """The hashes of one block that documents share, packed by group of documents."""
     docs, hashes, settled = [], [], []
     for part in parts.itertuples():
         own = np.frombuffer(part.hashes, np.uint64)
@@ -86,17 +86,28 @@ def _shared(parts: pd.DataFrame, every: bool) -> pd.DataFrame:
     several = np.repeat(docs[starts] != np.maximum.reduceat(docs, starts), sizes)
     wanted = settled | (several if every else docs != np.repeat(docs[starts], sizes))
     docs, hashes = docs[wanted], hashes[wanted]
+    group = (words.mix(docs.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    docs, hashes, group = docs[order], hashes[order], group[order]
+    filled, starts = np.unique(group, return_index=True)
+    return pd.DataFrame({"part": filled, "docs": _pieces(docs, starts), "hashes": _pieces(hashes, starts)})
+
+
+def _pieces(values: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    return [piece.tobytes() for piece in np.split(values, starts[1:])] if len(starts) else []
+
+
+def _by_document(parts: pd.DataFrame) -> pd.DataFrame:
+    """``doc_id, known``: all sorted hashes of each document of a group."""
+    docs, hashes = np.frombuffer(b"".join(parts["docs"]), np.int64), np.frombuffer(b"".join(parts["hashes"]), np.uint64)
     order = np.lexsort((hashes, docs))
-    docs, hashes = docs[order], hashes[order]
-    new = np.append(True, (docs[1:] != docs[:-1]) | (hashes[1:] != hashes[:-1]))[:len(docs)]
-    docs, hashes = docs[new], hashes[new]
-    starts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])[:len(docs)])
-    return pd.DataFrame({"doc_id": docs[starts], "hashes": [part.tobytes() for part in np.split(hashes, starts[1:])] if len(docs) else []})
+    found, starts = np.unique(docs[order], return_index=True)
+    return pd.DataFrame({"doc_id": found, "known": _pieces(hashes[order], starts)})
 
 
 def _known(batch: pa.RecordBatch, place: int) -> np.ndarray:
     """The hashes that earlier steps found for a document, sorted."""
-    return np.sort(np.frombuffer(b"".join(batch["known"][place].as_py() or []), np.uint64))
+    return np.frombuffer(batch["known"][place].as_py() or b"", np.uint64)
 
 
 def _holds(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -130,8 +141,9 @@ def _level(rows: DataFrame, blocks: int, window: int, extend: bool) -> DataFrame
                         [pa.array(column, kind) for column, kind in zip(zip(*packed, strict=True), (pa.int32(), pa.bool_(), *[pa.binary()] * 3), strict=True)],
                         ["block", "settled", "docs", "owners", "hashes"])
 
-    shared = rows.mapInArrow(emit, _PACKED).groupBy("block").applyInPandas(lambda parts: _shared(parts, not extend), "doc_id long, hashes binary")
-    return shared.groupBy("doc_id").agg(F.collect_list("hashes").alias("known"))
+    shared = rows.mapInArrow(emit, _PACKED).groupBy("block").applyInPandas(
+        lambda parts: _shared(parts, not extend, blocks), "part long, docs binary, hashes binary")
+    return shared.groupBy("part").applyInPandas(_by_document, "doc_id long, known binary")
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW) -> DataFrame:
