@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.ordering import running_total
 from basketlens.llm.tokens import WordTokenizer
-from basketlens.operators.staging import materialize
-from basketlens.session import ship_package
+from basketlens.session import scratch_path, ship_package
 
 #: Dimensions the documents are projected to, and bits of each in the curve's key.
 DIMENSIONS, BITS = 3, 16
@@ -111,7 +110,9 @@ def pack_along_curve(docs: DataFrame, vocabulary: str, id_column: str = "doc_id"
     rows and ids are packed as often as they occur; an empty table gives no pieces.  Other
     columns are ignored.
     """
-    stored = materialize(tokenize(docs, id_column, text_column, vocabulary, end_id), "token-ids")
+    path = scratch_path(docs.sparkSession, "token-ids")
+    tokenize(docs, id_column, text_column, vocabulary, end_id).write.option("compression", "zstd").parquet(path)
+    stored = docs.sparkSession.read.parquet(path)
     placed = running_total(with_curve_key(stored), ["curve_key", "row"], "tokens", "place").select("row", "place")
     start = f"greatest(0L, sequence * {length} - place)"
     end = f"least(tokens, (sequence + 1) * {length} - place)"
