@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted purchase date shapes after trimming: yyyy-MM-dd or yyyy-MM-dd HH:mm:ss.
-ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-5][0-9])?$"
+ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-5][0-9])?\z"
+WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -14,14 +15,14 @@ MICROS_PER_DAY = 86_400_000_000
 def purchase_time(text: Column | str) -> Column:
     """Parse purchase date text to ``timestamp_ntz``; anything else gives null.
 
-    Text is trimmed, then must be ``yyyy-MM-dd`` (midnight) or
+    White space around the text is removed, then it must be ``yyyy-MM-dd`` (midnight) or
     ``yyyy-MM-dd HH:mm:ss``.  Impossible calendar values (Feb 30, hour 24) give
     null too.  The result does not depend on the session time zone.
     """
-    t = F.trim(F.col(text) if isinstance(text, str) else text)
+    t = F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(WHITE_SPACE))
 
     def part(pos: int, length: int) -> Column:
-        return F.substring(t, pos, length).cast("int")
+        return F.substring(t, pos, length).try_cast("int")
 
     has_time = F.length(t) > 10
     parsed = F.try_make_timestamp_ntz(

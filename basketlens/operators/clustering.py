@@ -20,6 +20,13 @@ def with_vector(df: DataFrame, array_col: str = "features_array",
     return df.withColumn(out, array_to_vector(F.col(array_col)))
 
 
+def fixed_layout(vectors: DataFrame, features_col: str = "features", tasks: int = 32) -> DataFrame:
+    """The features dealt out and sorted by their rows' content, so that a seeded fit doesn't
+    depend on how the input happened to be split."""
+    keys = [c for c in vectors.columns if c != features_col] or [vector_to_array(features_col)]
+    return vectors.repartition(tasks, *keys).sortWithinPartitions(*keys).select(features_col)
+
+
 def kmeans_best_of(vectors: DataFrame, k: int = 4, starts: int = 10, seed: int = 42,
                    max_iter: int = 300, features_col: str = "features",
                    ) -> tuple[KMeansModel, list[float]]:
@@ -29,7 +36,7 @@ def kmeans_best_of(vectors: DataFrame, k: int = 4, starts: int = 10, seed: int =
     until no centre moves (tol 0) or ``max_iter``.  Returns the best model and
     every run's within-cluster sum of squares.
     """
-    cached = vectors.select(features_col).persist()
+    cached = fixed_layout(vectors, features_col).persist()
     try:
         best, costs = None, []
         for i in range(starts):
@@ -49,7 +56,7 @@ def fit_mixture(vectors: DataFrame, k: int = 4, seed: int = 42, max_iter: int =
                 tol_per_row: float = 1e-3, features_col: str = "features") -> GaussianMixtureModel:
     """Full-covariance Gaussian mixture by EM until the log-likelihood gain per row
     is under ``tol_per_row`` or ``max_iter`` iterations."""
-    cached = vectors.select(features_col).persist()
+    cached = fixed_layout(vectors, features_col).persist()
     try:
         n = cached.count()
         gm = GaussianMixture(k=k, seed=seed, maxIter=max_iter, tol=tol_per_row * max(n, 1),
@@ -109,4 +116,5 @@ class Centroids:
     @classmethod
     def from_kmeans(cls, model: KMeansModel, mapping: dict[int, int]) -> "Centroids":
         centers = [list(map(float, c)) for c in model.clusterCenters()]
-        return cls([mapping[i] for i in range(len(centers))], centers)
+        spare = iter(range(len(mapping), len(centers)))  # clusters without members come last
+        return cls([mapping[i] if i in mapping else next(spare) for i in range(len(centers))], centers)

@@ -14,16 +14,15 @@ from pyspark.sql import functions as F
 from basketlens.functions.dates import floor_days_between, shift_days
 from basketlens.operators.lines import (catalogue_summary, distinct_lines, line_measures,
                                         with_purchase_time)
-from basketlens.operators.sizing import broadcast_if_small
 
 FEATURES = ["recency", "frequency", "monetary", "category_diversity"]
-LINE_COLUMNS = ["line_id", "member_number", "purchase_date", "product_id", "items"]
+LINE_COLUMNS = ["line_id", "member_number", "purchase_date", "product_id", "items", "loaded_at"]
 
 
 def measured_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct lines with purchase time and per-line measures against the catalogue."""
     dl = with_purchase_time(distinct_lines(lines.select(*LINE_COLUMNS)))
-    summary = broadcast_if_small(catalogue_summary(products))
+    summary = catalogue_summary(products)
     return line_measures(dl, summary)
 
 

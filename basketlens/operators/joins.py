@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.operators.sizing import broadcast_if_small
 
 
 def skew_aware_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                    hot_fraction: float = 0.001, max_hot_keys: int = 10_000) -> DataFrame:
+                    hot_fraction: float = 0.001) -> DataFrame:
     """Join ``big`` to ``small`` on ``key``, splitting off the hot keys of ``big``.
 
     Keys holding at least ``hot_fraction`` of big's rows (a bounded set: at most
@@ -22,7 +21,7 @@ def skew_aware_join(big: DataFrame, small: DataFrame, key: str, how: str = "inne
     total = counts.select(F.sum("n")).scalar()
     hot = (counts.where(F.col(key).isNotNull() & (F.col("n") >= total * F.lit(hot_fraction)))
            .select(key))
-    hot = broadcast_if_small(hot, max_hot_keys)
+    hot = F.broadcast(hot)
     big_hot = big.join(hot, key, "left_semi")
     big_cold = big.join(hot, key, "left_anti")
     small_hot = F.broadcast(small.join(hot, key, "left_semi"))

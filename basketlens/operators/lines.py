@@ -14,17 +14,12 @@ from basketlens.functions.dates import purchase_time, year_month
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``line_id``; ``loaded_at`` (when present) is the earliest load.
+    """The earliest loaded copy of each ``line_id``, whole: its nulls stay null.
 
-    Copies carry the same content, so each field takes any non-null value among
-    the copies: a field lost in one delivery is recovered from another.
+    Later copies add nothing, so the result doesn't depend on how deliveries are batched.
     """
     others = [c for c in lines.columns if c != "line_id"]
-    aggs = [F.min(c).alias(c) if c == "loaded_at" else F.any_value(c, True).alias(c)
-            for c in others]
-    if not aggs:
-        return lines.select("line_id").distinct()
-    return lines.groupBy("line_id").agg(*aggs)
+    return lines.groupBy("line_id").agg(*[F.min_by(c, "loaded_at").alias(c) for c in others])
 
 
 def with_purchase_time(lines: DataFrame) -> DataFrame:
@@ -70,9 +65,8 @@ def enrich(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     Unknown or null product ids keep one row with null product fields.
     """
-    from basketlens.operators.sizing import broadcast_if_small
-    dl = with_purchase_time(distinct_lines(lines.drop("loaded_at")))
-    cat = broadcast_if_small(products.select("product_id", "product_name", "price", "category"))
+    dl = with_purchase_time(distinct_lines(lines))
+    cat = products.select("product_id", "product_name", "price", "category")
     out = dl.join(cat, "product_id", "left")
     return out.select(
         "line_id", "member_number", "purchased_at", "product_id", "items",

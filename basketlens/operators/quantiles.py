@@ -46,7 +46,7 @@ def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], probs=QUARTILES,
-                    accuracy: int = 10_000, max_rounds: int = 4) -> dict:
+                    accuracy: int = 10_000) -> dict:
     """Exact linear-interpolation quantiles: {column: (n, [edge per prob] or None)}.
 
     The sketch is read at a geometric grid of offsets around each probability,
@@ -65,7 +65,7 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs=QUARTILES,
                                                               accuracy).alias("q"))
               .collect()}
     margin_ranks = 2.0
-    for _ in range(max_rounds):
+    while True:  # ends at the latest with the full range, which holds every rank
         targets, wanted = [], {}
         for c, (n, q) in sketch.items():
             need = margin_ranks + 2.0 * n / accuracy
@@ -94,7 +94,6 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs=QUARTILES,
                 out[c] = (sketch[c][0], edges)
             return out
         margin_ranks *= 16
-    raise RuntimeError("exact quantile brackets did not converge")
 
 
 def _rank_values(spark: SparkSession, vals: DataFrame, targets: list[tuple]) -> dict:

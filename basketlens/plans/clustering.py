@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.rules import CLUSTER_PERSONAS, CLUSTER_STRATEGIES, lookup
-from basketlens.operators.clustering import (Centroids, fit_mixture, kmeans_best_of,
+from basketlens.operators.clustering import (Centroids, fit_mixture, fixed_layout, kmeans_best_of,
                                              mixture_output, renumber, spend_order)
 from basketlens.operators.features import FEATURES
 from basketlens.operators.models import SegmentModel
@@ -112,7 +112,7 @@ def kmeans_single(spark: SparkSession, data_dir: str | None, k: int = 4, seed: i
     st = study or MemberStudy(spark, data_dir)
     vecs = materialize(sample_scaled(st.imputed), "sample-scaled")
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
-                   predictionCol="cluster").fit(vecs.select("features"))
+                   predictionCol="cluster").fit(fixed_layout(vecs.select("member_number", "features")))
     centers = Centroids(list(range(len(model.clusterCenters()))),
                         [list(map(float, c)) for c in model.clusterCenters()])
     cid, _ = centers.nearest(vector_to_array("features"))

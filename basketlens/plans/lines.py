@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from basketlens.functions.dates import (floor_days_between, purchase_time, purchase_time_strict,
                                         shift_days, year_month)
 from basketlens.operators.lines import distinct_lines, enrich
-from basketlens.operators.sizing import broadcast_if_small
 from basketlens.plans.sql_fragments import LINES
 from basketlens.session import scratch_path
 from basketlens.sources import tables
@@ -26,7 +25,7 @@ def parse_purchase_dates(spark: SparkSession, data_dir: str, mode: str = "coerce
     if mode not in ("coerce", "strict"):
         raise ValueError(f"mode must be 'coerce' or 'strict', got {mode!r}")
     parse = purchase_time if mode == "coerce" else purchase_time_strict
-    dl = distinct_lines(tables.purchase_lines(spark, data_dir).select("line_id", "purchase_date"))
+    dl = distinct_lines(tables.purchase_lines(spark, data_dir).select("line_id", "purchase_date", "loaded_at"))
     return dl.select("line_id", "purchase_date", parse("purchase_date").alias("purchased_at"))
 
 
@@ -34,7 +33,7 @@ def recency_days(spark: SparkSession, data_dir: str, anchor: str | None = None,
                  offset_days: int = 0) -> DataFrame:
     """Last purchase time and floored whole days to the anchor (plus offset) per member."""
     dl = distinct_lines(tables.purchase_lines(spark, data_dir)
-                        .select("line_id", "member_number", "purchase_date"))
+                        .select("line_id", "member_number", "purchase_date", "loaded_at"))
     dl = dl.withColumn("purchased_at", purchase_time("purchase_date"))
     per = dl.groupBy("member_number").agg(F.max("purchased_at").alias("last_purchased_at"))
     if anchor is None:
@@ -68,7 +67,7 @@ def ingest_lines(raw: DataFrame, clean_path: str, quarantine_path: str) -> tuple
     """
     cl = clean_lines(raw)
     (cl.where(F.col("purchased_at").isNotNull()).select(*CLEAN_COLUMNS)
-     .repartition("purchase_month")
+     .hint("rebalance", "purchase_month")
      .write.mode("overwrite").partitionBy("purchase_month").parquet(clean_path))
     (cl.where(F.col("purchased_at").isNull())
      .select("line_id", "member_number", "purchase_date", "product_id", "items", "loaded_at")
@@ -90,8 +89,8 @@ def ingest_purchase_lines(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def unmatched_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose product is missing from the catalogue, per product id (nulls as one row)."""
-    dl = distinct_lines(tables.purchase_lines(spark, data_dir).drop("loaded_at"))
-    known = broadcast_if_small(tables.products(spark, data_dir).select("product_id").distinct())
+    dl = distinct_lines(tables.purchase_lines(spark, data_dir))
+    known = tables.products(spark, data_dir).select("product_id").distinct()
     unmatched = dl.join(known, "product_id", "left_anti")
     return (unmatched.withColumn("purchased_at", purchase_time("purchase_date"))
             .groupBy("product_id")

@@ -31,7 +31,7 @@ def transaction_features(lines: DataFrame, offset_days: int = 1,
     """
     if amount_col is not None:
         tables.require_columns(lines, [amount_col], "purchase lines")
-    cols = ["line_id", "member_number", "purchase_date", "product_id"]
+    cols = ["line_id", "member_number", "purchase_date", "product_id", "loaded_at"]
     cols += [amount_col] if amount_col else []
     dl = with_purchase_time(distinct_lines(lines.select(*cols)))
     spend = (F.sum(amount_col) if amount_col

@@ -9,19 +9,21 @@ Tables are expected as views named after the input tables.
 # Accepted purchase date shapes after trimming, as in the Spark parser.
 ISO_DATE_REGEX = "[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-5][0-9])?"
 
+TRIMMED = "trim(purchase_date, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+
 PURCHASE_TIME = (
-    f"CASE WHEN NOT regexp_full_match(trim(purchase_date), '{ISO_DATE_REGEX}') THEN NULL "
-    "WHEN length(trim(purchase_date)) > 10 "
-    "THEN try_strptime(trim(purchase_date), '%Y-%m-%d %H:%M:%S') "
-    "ELSE try_strptime(trim(purchase_date), '%Y-%m-%d') END")
+    f"CASE WHEN NOT regexp_full_match({TRIMMED}, '{ISO_DATE_REGEX}') THEN NULL "
+    f"WHEN length({TRIMMED}) > 10 "
+    f"THEN try_strptime({TRIMMED}, '%Y-%m-%d %H:%M:%S') "
+    f"ELSE try_strptime({TRIMMED}, '%Y-%m-%d') END")
 
 LINES = f"""
 lines AS (
     SELECT line_id,
-           any_value(member_number) AS member_number,
-           any_value(purchase_date) AS purchase_date,
-           any_value(product_id) AS product_id,
-           any_value(items) AS items,
+           arg_min_null(member_number, loaded_at) AS member_number,
+           arg_min_null(purchase_date, loaded_at) AS purchase_date,
+           arg_min_null(product_id, loaded_at) AS product_id,
+           arg_min_null(items, loaded_at) AS items,
            min(loaded_at) AS loaded_at
     FROM purchase_lines GROUP BY line_id
 ),

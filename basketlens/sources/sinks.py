@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Folder names longer than this many bytes are shortened and made unique by a hash.
-MAX_FOLDER_BYTES = 200
-
 
 def upload_folder(name: F.Column) -> F.Column:
-    """A folder name per upload: the name itself, or a prefix plus hash when too long."""
-    short = F.concat(F.substring(name, 1, 100), F.lit("~"), F.substring(F.sha2(name, 256), 1, 16))
-    return F.when(F.octet_length(name) <= MAX_FOLDER_BYTES, name).otherwise(short)
+    """A folder name per upload: a hash, since names may be longer than folders allow."""
+    return F.substring(F.sha2(name, 256), 1, 32)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -22,8 +18,8 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def write_per_upload(df: DataFrame, path: str, name_col: str = "upload_name") -> None:
-    """Headed UTF-8 CSV, one folder per upload (``upload=<name>``); rows keep the name."""
+    """Headed UTF-8 CSV, one folder per upload (``upload=<hash of its name>``); rows keep the name."""
     out = df.withColumn("upload", upload_folder(F.col(name_col)))
-    (out.repartition("upload").write.mode("overwrite").partitionBy("upload")
+    (out.hint("rebalance", "upload").write.mode("overwrite").partitionBy("upload")
      .option("header", True).option("encoding", "UTF-8").option("nullValue", "")
      .option("emptyValue", '""').csv(path))

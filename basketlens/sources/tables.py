@@ -52,6 +52,9 @@ VALUE_UPLOADS = T.StructType([
     T.StructField("category_diversity", T.DoubleType()),
 ])
 
+#: Columns that some exports leave out; they read as null.
+OPTIONAL_COLUMNS = ["category_diversity"]
+
 SCHEMAS = {
     "purchase_lines": PURCHASE_LINES,
     "products": PRODUCTS,
@@ -66,7 +69,9 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
+    """Read one input table with its declared schema; a column that the file lacks is named."""
+    stored = spark.read.parquet(table_path(base_dir, name))
+    require_columns(stored, [c for c in SCHEMAS[name].names if c not in OPTIONAL_COLUMNS], name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 

@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from basketlens.functions.dates import year_month
 from basketlens.operators.features import aggregate_members, merge_aggregates
 from basketlens.operators.lines import catalogue_summary, line_measures
-from basketlens.operators.sizing import broadcast_if_small
 from basketlens.plans.lines import CLEAN_COLUMNS, clean_lines
 from basketlens.plans.sql_fragments import LINES
 from basketlens.sources import tables
@@ -135,7 +134,7 @@ class LineIngest:
                      "loaded_at", F.lit(epoch).alias("epoch"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("epoch").parquet(self.quarantine_path))
-            summary = broadcast_if_small(catalogue_summary(self.products))
+            summary = catalogue_summary(self.products)
             measured = line_measures(fresh.select("line_id", "member_number", "purchased_at",
                                                   "product_id", "items"), summary)
             new_members = aggregate_members(measured)

@@ -20,4 +20,3 @@ def test_member_aggregate_plan(spark, small_dir):
     # Lines shuffle once by line id and once (as partial aggregates) by member; the third
     # shuffle summarises the small catalogue by product before it is broadcast.
     assert keys == ["line_id", "member_number", "product_id"]
-    assert "loaded_at" not in plan.split("ReadSchema")[1].split("\n")[0]
