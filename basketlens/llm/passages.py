@@ -87,7 +87,7 @@ def _shared(parts: pd.DataFrame, every: bool, groups: int) -> pd.DataFrame:
     wanted = settled | (several if every else docs != np.repeat(docs[starts], sizes))
     docs, hashes = docs[wanted], hashes[wanted]
     group = (words.mix(docs.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
-    order = np.argsort(group, kind="stable")
+    order = np.lexsort((hashes, docs, group))  # runs of one document compress well
     docs, hashes, group = docs[order], hashes[order], group[order]
     filled, starts = np.unique(group, return_index=True)
     return pd.DataFrame({"part": filled, "docs": _pieces(docs, starts), "hashes": _pieces(hashes, starts)})
