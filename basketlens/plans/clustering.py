@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+import numpy as np
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -100,6 +101,24 @@ def standardize_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("member_number", vector_to_array("features").alias("scaled"))
 
 
+def pca_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member on the two directions in which the z-scored features vary most.
+
+    Only the features' covariances reach the driver.  The first axis points towards higher
+    frequency, the second towards longer recency.
+    """
+    st = ClusterStudy(spark, data_dir)
+    z = [F.element_at("features_array", i + 1) for i in range(len(FEATURES))]
+    spread = st.vectors.agg(*(F.covar_pop(a, b) for a in z for b in z)).first()
+    covariance = np.array([value or 0.0 for value in spread]).reshape(len(z), len(z))
+    axes = np.linalg.eigh(covariance)[1][:, ::-1].T[:2]
+
+    def place(axis: np.ndarray, towards: str) -> F.Column:
+        sign = -1.0 if axis[FEATURES.index(towards)] < 0 else 1.0
+        return sum(value * float(weight * sign) for value, weight in zip(z, axis))
+    return st.vectors.select("member_number", place(axes[0], "frequency").alias("pc1"), place(axes[1], "recency").alias("pc2"))
+
+
 def kmeans_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means (k = 4), best of ten seeded starts, on the z-scored features."""
     return ClusterStudy(spark, data_dir).kmeans_labels.select("member_number", "cluster")

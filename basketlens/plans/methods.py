@@ -91,7 +91,7 @@ def profiles_union(spark: SparkSession, data_dir: str) -> DataFrame:
                       *[F.col(f"{m}_label").cast("string").alias(f"{m}_label") for m in METHODS])
 
 
-def _member_month_spend(st: MemberStudy) -> DataFrame:
+def member_month_spend(st: MemberStudy) -> DataFrame:
     """Spend per (member, month) over lines with a member and a purchase time.
 
     Aggregating before the label join keeps the join at member x month size
@@ -106,7 +106,7 @@ def _member_month_spend(st: MemberStudy) -> DataFrame:
 def monthly_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly spend per label of every method, months with sales only."""
     st = MemberStudy(spark, data_dir)
-    mm = _member_month_spend(st)
+    mm = member_month_spend(st)
     joined = mm.join(st.labels, "member_number")
     pairs = F.array(*[F.struct(F.lit(m).alias("method"), F.col(m).alias("label")) for m in METHODS])
     long = joined.select("year_month", "amount", F.explode(pairs).alias("p"))
@@ -119,7 +119,7 @@ def monthly_spend_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """As the trend, plus zero rows for months in which a label bought nothing."""
     st = MemberStudy(spark, data_dir)
     trend = monthly_spend_trend(spark, data_dir)
-    months = _member_month_spend(st).select(
+    months = member_month_spend(st).select(
         F.array_sort(F.collect_set("year_month"))).scalar()
     labels = st.long_labels.select("method", "label").distinct()
     grid = labels.select("method", "label", F.explode(months).alias("year_month"))

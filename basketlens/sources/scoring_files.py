@@ -1,11 +1,9 @@
 """A folder of uploaded scoring files, CSV or Excel, read into one typed table.
 
-The reader is chosen per file by extension (case-insensitive).  CSV files go
-through Spark's CSV reader, which splits large files across tasks and checks
-each file's header against the expected columns.  Workbooks (.xlsx) cannot be
-split, so each is read whole by one task: ``binaryFile`` supplies the bytes
-and a pandas function parses the first sheet, failing with the file name
-when a required column is missing.
+The reader is chosen per file by extension (case-insensitive).  Columns are found
+by header in either kind, whatever their order, and a file that lacks one fails the
+job by name.  Each file is read whole by one task; for workbooks (.xlsx)
+``binaryFile`` supplies the bytes and a pandas function parses the first sheet.
 """
 
 from __future__ import annotations
@@ -19,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.session import ship_package
+from basketlens.sources.csv_files import list_files, read_headed_csv
 
 SCORE_FILE = T.StructType([
     T.StructField("row_id", T.LongType()),
@@ -70,20 +69,17 @@ def _parse_workbooks(batches):
 def read_scoring_folder(spark: SparkSession, folder: str) -> DataFrame:
     """row_id, upload_name, r, f, m from every .csv and .xlsx file in ``folder``."""
     ship_package(spark)
-    listing = (spark.read.format("binaryFile").load(folder).select("path")
-               .withColumn("ext", F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1))))
-    paths = listing.collect()
-    csvs = [r["path"] for r in paths if r["ext"] == "csv"]
-    books = [r["path"] for r in paths if r["ext"] == "xlsx"]
-    others = [r["path"] for r in paths if r["ext"] not in ("csv", "xlsx")]
-    if others:
-        raise ValueError(f"unsupported upload file type: {_file_name(others[0])}")
+    by_kind = {"csv": [], "xlsx": []}
+    for path in list_files(spark, folder):
+        kind = path.rsplit(".", 1)[-1].lower()
+        if kind not in by_kind:
+            raise ValueError(f"unsupported upload file type: {_file_name(path)}")
+        by_kind[kind].append(path)
+    csvs, books = by_kind["csv"], by_kind["xlsx"]
     parts = []
     if csvs:
-        csv = (spark.read.schema(SCORE_FILE).option("header", True).option("enforceSchema", False)
-               .option("encoding", "UTF-8").option("mode", "FAILFAST").csv(csvs)
-               .withColumn("upload_name", F.url_decode(
-                   F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))))
+        csv = read_headed_csv(spark, csvs, {f.name: f.dataType.simpleString() for f in SCORE_FILE})
+        csv = csv.withColumn("upload_name", F.url_decode(F.regexp_replace("file_name", r"\+", "%2B")))
         parts.append(csv.select(*OUT.fieldNames()))
     if books:
         raw = spark.read.format("binaryFile").load(books).select("path", "content")
