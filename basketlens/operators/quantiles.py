@@ -194,11 +194,3 @@ class QuantileEdges:
         return cls({r["feature"]: (list(r["edges"]) if r["edges"] is not None else None)
                     for r in rows},
                    {r["feature"]: int(r["n"]) for r in rows})
-
-
-def reference_quantile(sorted_values: list[float], p: float) -> float:
-    """Plain-Python linear-interpolation quantile of sorted values (for checks)."""
-    n = len(sorted_values)
-    h = p * (n - 1)
-    lo, hi = math.floor(h), math.ceil(h)
-    return sorted_values[lo] + (h - lo) * (sorted_values[hi] - sorted_values[lo])

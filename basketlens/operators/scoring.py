@@ -59,13 +59,6 @@ def tiers(scored: DataFrame) -> DataFrame:
     return scored.withColumn("segment", rules.rfm_tier("rfm_score"))
 
 
-def quartile_codes(imputed: DataFrame, cols: list[str]) -> tuple[DataFrame, bool]:
-    """0..3 quartile codes per column, recency not reversed, and whether edges tie."""
-    edges = QuantileEdges.fit(imputed, cols)
-    return imputed.select("member_number", *cols,
-                          *[edges.bin(c).cast("int").alias(f"{c}_code") for c in cols]), edges.tied()
-
-
 def score_labels(scored: DataFrame) -> DataFrame:
     """Adds the four-label score segment from r_score, f_score, m_score."""
     return scored.withColumn("score_segment",

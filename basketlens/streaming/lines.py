@@ -37,10 +37,13 @@ from basketlens.sources import tables
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table stored at ``path``, or None before its first write."""
+    """The table stored at ``path``, or None before its first rows.  A table that is there but
+    can't be read is an error: taken for a missing one, it would count old lines again."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -103,13 +106,12 @@ class LineIngest:
     def months_path(self) -> str:
         return f"{self.out}/months"
 
-    def new_lines(self, batch: DataFrame, epoch: int) -> DataFrame:
-        """The batch's distinct lines not stored by any earlier epoch."""
-        spark = batch.sparkSession
-        cl = clean_lines(batch).persist()
-        months = [r[0] for r in cl.select("purchase_month").distinct().collect()
+    def new_lines(self, lines: DataFrame, epoch: int) -> DataFrame:
+        """The lines of a cleaned batch that no earlier epoch has stored."""
+        spark = lines.sparkSession
+        months = [r[0] for r in lines.select("purchase_month").distinct().collect()
                   if r[0] is not None]
-        fresh = cl
+        fresh = lines
         clean = _stored(spark, self.clean_path)
         if clean is not None and months:
             seen = (clean.where(F.col("purchase_month").isin(months) & (F.col("epoch") < epoch))
@@ -123,7 +125,8 @@ class LineIngest:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        fresh = self.new_lines(batch, epoch).persist()
+        lines = clean_lines(batch).persist()
+        fresh = self.new_lines(lines, epoch).persist()
         try:
             (fresh.where(F.col("purchased_at").isNotNull()).select(*CLEAN_COLUMNS)
              .withColumn("epoch", F.lit(epoch))
@@ -147,6 +150,7 @@ class LineIngest:
             _write_version(months, self.months_path, epoch)
         finally:
             fresh.unpersist()
+            lines.unpersist()
 
     def latest(self, spark: SparkSession, root: str) -> DataFrame:
         stored = spark.read.parquet(root)

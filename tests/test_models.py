@@ -13,7 +13,7 @@ from basketlens.operators.clustering import (Centroids, fit_mixture, kmeans_best
                                              mixture_output, spend_order)
 from basketlens.operators.scaling import Standardizer
 from basketlens.operators.silhouette import exact_silhouette, sampled_silhouette
-from basketlens.operators.ward import cut_tree, reference_greedy_heights, ward_tree
+from basketlens.operators.ward import cut_tree, ward_tree
 
 
 def blobs(n, seed=7, dims=4):
@@ -94,6 +94,21 @@ def test_blocked_silhouette_equals_brute_force(spark):
     assert samp["m0"]["silhouette"] == pytest.approx(got["m0"], abs=1e-12)
 
 
+def greedy_heights(x):
+    """Ward heights by merging the closest pair of all, one pair at a time."""
+    centres, sizes, heights = x.copy(), np.ones(len(x)), []
+    while len(centres) > 1:
+        squares = ((centres[:, None] - centres[None]) ** 2).sum(axis=2)
+        far = np.sqrt(2 * squares * np.outer(sizes, sizes) / np.add.outer(sizes, sizes))
+        np.fill_diagonal(far, np.inf)
+        a, b = np.unravel_index(far.argmin(), far.shape)
+        heights.append(far[a, b])
+        centres[a] = (sizes[a] * centres[a] + sizes[b] * centres[b]) / (sizes[a] + sizes[b])
+        sizes[a] += sizes[b]
+        centres, sizes = np.delete(centres, b, axis=0), np.delete(sizes, b)
+    return heights
+
+
 def test_distributed_ward_equals_greedy(spark):
     x, _ = blobs(120, seed=11)
     pts = spark.createDataFrame([(i, 1, *map(float, x[i])) for i in range(len(x))],
@@ -103,7 +118,7 @@ def test_distributed_ward_equals_greedy(spark):
     h = np.array([r["height"] for r in rows])
     assert len(rows) == len(x) - 1
     assert np.all(np.diff(h) >= 0)
-    assert np.allclose(h, reference_greedy_heights(x), rtol=1e-9)
+    assert np.allclose(h, greedy_heights(x), rtol=1e-9)
     assert (h ** 2).sum() / 2 == pytest.approx(((x - x.mean(0)) ** 2).sum(), rel=1e-9)
     cut = {r["node"]: r["cluster"] for r in cut_tree(tree, 4).collect()}
     assert set(cut.values()) == {0, 1, 2, 3} and len(cut) == len(x)
