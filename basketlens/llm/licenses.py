@@ -1,7 +1,8 @@
 """Finding licence notices in texts: an exact set-similarity join with notice templates.
 
-A text is cut into blocks: its lines, and overlapping stretches of very long lines.  A block
-matches a template if it holds at least a given share of the template's distinct words.
+For each template the lines of a text are cut into overlapping blocks of twice the template's
+length.  A block matches if it holds the
+words that name the licence and at least a given share of the template's distinct words.
 Words are ordered by how often the corpus uses them.  A block that matches must hold one of
 the template's rarest few (the prefix filter), so all others are passed over unseen; blocks
 with too few words, or too few after the first shared one, go next (length and positional
@@ -35,11 +36,15 @@ TEMPLATES = [
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
+    ("mpl", "Licensed under the Mozilla Public License, Version 2.0"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
 ]
+#: Words that tell a licence from others with much the same notice; a match holds those that its template has.
+NAMES = {"apache": "apache", "gpl": "gnu", "mit": "mit", "mpl": "mozilla", "cc-by": "creative commons",
+         "cc-by-sa": "sa", "cc-by-nc": "nc", "cc-by-nd": "nd"}
 _FOUND = "array<struct<label:string,start:long,words:long,score:double,phrase:boolean>>"
 
 
@@ -67,52 +72,59 @@ def word_counts(texts: DataFrame, wanted: np.ndarray) -> np.ndarray:
 class Templates:
     """Templates as sets of ranks in the global order, rarest first."""
 
-    def __init__(self, templates: list[tuple[str, str]], share: float) -> None:
+    def __init__(self, templates: list[tuple[str, str]], names: dict[str, str], share: float) -> None:
         self.labels = [label for label, _ in templates]
         self.sets = [np.unique(words.hashes_of(text, words.NOT_ALPHANUMERIC)) for _, text in templates]
         self.vocabulary = np.unique(np.concatenate(self.sets))
         self.needed = [math.ceil(share * len(s) - 1e-9) for s in self.sets]
-        self.stretch = max(len(words.hashes_of(text, words.NOT_ALPHANUMERIC)) for _, text in templates)
+        self.lengths = [len(words.hashes_of(text, words.NOT_ALPHANUMERIC)) for _, text in templates]
+        self.names = [np.intersect1d(s, words.hashes_of(names.get(label, ""), words.NOT_ALPHANUMERIC))
+                      for label, s in zip(self.labels, self.sets, strict=True)]
 
     def order_by(self, counts: np.ndarray) -> None:
         self.rank = np.empty(len(self.vocabulary), np.int64)
         self.rank[np.lexsort((self.vocabulary, counts))] = np.arange(len(self.vocabulary))
         self.ranks = [np.sort(self.rank[np.searchsorted(self.vocabulary, s)]) for s in self.sets]
-        self.is_prefix = np.zeros(len(self.vocabulary) + 1, bool)
-        for ranks, needed in zip(self.ranks, self.needed, strict=True):
-            self.is_prefix[ranks[:len(ranks) - needed + 1]] = True
+        self.name_ranks = [self.rank[np.searchsorted(self.vocabulary, s)] for s in self.names]
+        by_rank = np.sort(counts)
+        self.is_prefix = np.zeros((len(self.sets), len(self.vocabulary) + 1), bool)
+        for prefix, ranks, needed, named in zip(self.is_prefix, self.ranks, self.needed, self.name_ranks, strict=True):
+            # A match holds one of the rarest few and each of the names: whichever is rarer is looked for.
+            choices = [ranks[:len(ranks) - needed + 1], *named[:, None]]
+            prefix[min(choices, key=lambda choice: by_rank[choice].sum())] = True
 
     def ranks_of(self, hashes: np.ndarray) -> np.ndarray:
         """Rank of each word, or one past the last if no template has it."""
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[at] == hashes, self.rank[at], len(self.vocabulary))
 
-    def matches(self, block: np.ndarray, size: int) -> Iterator[tuple[str, float]]:
-        """Labels and shares of the templates that a block of ``size`` words with these ranks holds."""
-        for label, ranks, needed in zip(self.labels, self.ranks, self.needed, strict=True):
-            if size < needed:
-                continue
-            first = np.isin(ranks, block).argmax()
-            after = len(block) - np.searchsorted(block, ranks[first])
-            if min(len(ranks) - first, after) < needed:
-                continue
-            shared = len(np.intersect1d(ranks, block, assume_unique=True))
-            if shared >= needed:
-                yield label, shared / len(ranks)
-
-
-def _blocks(hit: int, start: int, end: int, stretch: int) -> Iterator[tuple[int, int]]:
-    """The blocks of the line ``start:end`` that hold the word ``hit``."""
-    if end - start <= 2 * stretch:
-        yield start, end
-        return
-    for first in range(max(start, hit - (hit - start) % stretch - stretch), hit + 1, stretch):
-        yield first, min(end, first + 2 * stretch)
+    def share_in(self, number: int, block: np.ndarray, size: int) -> float:
+        """Share of a template's words that a block of ``size`` words with these ranks holds; 0 if it doesn't match."""
+        ranks, needed = self.ranks[number], self.needed[number]
+        if size < needed or not np.isin(self.name_ranks[number], block).all():
+            return 0.0
+        first = np.isin(ranks, block).argmax()
+        after = len(block) - np.searchsorted(block, ranks[first])
+        if min(len(ranks) - first, after) < needed:
+            return 0.0
+        shared = len(np.intersect1d(ranks, block, assume_unique=True))
+        return shared / len(ranks) if shared >= needed else 0.0
+
+
+def _blocks(hits: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
+    """``line, start, end`` of the blocks that hold one of the words ``hits``."""
+    owners = np.searchsorted(offsets, hits, "right") - 1
+    nth = (hits - offsets[owners]) // length
+    found = np.unique(np.concatenate([np.stack([owners, nth], 1), np.stack([owners, np.maximum(nth - 1, 0)], 1)]), axis=0)
+    for owner, place in found.tolist():
+        start, end = int(offsets[owner]), int(offsets[owner + 1])
+        if place == 0 or end - start > (place + 1) * length:  # else the block before holds all of it
+            yield owner, start + place * length, min(end, start + (place + 2) * length)
 
 
 def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     templates: list[tuple[str, str]] = TEMPLATES, phrases: dict[str, str] = PHRASES,
-                    share: float = 0.8) -> DataFrame:
+                    names: dict[str, str] = NAMES, share: float = 0.8) -> DataFrame:
     """``doc_id, n_words, found``: every licence phrase and every block that matches a template.
 
     ``found`` has ``label, start, words, score, phrase``: first word (from 0), length, share of
@@ -121,7 +133,7 @@ def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
     words and nothing found; repeated rows are reported each; other columns are ignored.
     """
     ship_package(docs.sparkSession)
-    known = Templates(templates, share)
+    known = Templates(templates, names, share)
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     known.order_by(word_counts(texts.select("text"), known.vocabulary))
     sought = [(words.hashes_of(phrase, words.NOT_ALPHANUMERIC), label) for phrase, label in phrases.items()]
@@ -162,15 +174,13 @@ def _scan_slab(slab: words.Words, documents: int, known: Templates, sought: list
                 add(at, place, len(phrase), label, 1.0, True)
 
     ranks = known.ranks_of(slab.hashes)
-    hits = np.flatnonzero(known.is_prefix[ranks])
-    if len(hits):
-        lines = np.unique(np.concatenate([slab.offsets, np.searchsorted(slab.starts, np.flatnonzero(slab.data == 10))]))
-        line = np.searchsorted(lines, hits, "right") - 1
-        blocks = dict.fromkeys(block for hit, i in zip(hits.tolist(), line.tolist(), strict=True)
-                               for block in _blocks(hit, int(lines[i]), int(lines[i + 1]), known.stretch))
-        for start, end in blocks:
+    hits = np.flatnonzero(known.is_prefix.any(axis=0)[ranks])
+    lines = np.unique(np.concatenate([slab.offsets, np.searchsorted(slab.starts, np.flatnonzero(slab.data == 10))]))
+    for number, (label, length) in enumerate(zip(known.labels, known.lengths, strict=True)):
+        for _, start, end in _blocks(hits[known.is_prefix[number][ranks[hits]]], lines, length):
             block = np.unique(ranks[start:end])
-            for label, score in known.matches(block[block < len(known.vocabulary)], end - start):
+            score = known.share_in(number, block[block < len(known.vocabulary)], end - start)
+            if score:
                 add(document(start), start, end - start, label, score, False)
     return found
 

@@ -1,7 +1,7 @@
 import re
 
 import pytest
-from basketlens.llm.licenses import PHRASES, TEMPLATES, license_notices
+from basketlens.llm.licenses import NAMES, PHRASES, TEMPLATES, license_notices
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -23,25 +23,42 @@ def texts(small_dir):
 def test_against_every_block(spark, texts):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, found string")
     rows = {r.doc_id: r for r in license_notices(docs).collect()}
-    sets = [(label, set(split(text))) for label, text in TEMPLATES]
-    stretch = max(len(split(text)) for _, text in TEMPLATES)
+    sets = [(label, len(split(text)), set(split(text))) for label, text in TEMPLATES]
     for i, text in enumerate(texts):
         words = split(text)
         phrases = [(label, at) for phrase, label in PHRASES.items() for at in range(len(words))
                    if words[at:at + len(phrase.split())] == phrase.split()]
-        matches, start = set(), 0
+        matches, first = set(), 0
         for line in (text or "").split("\n"):
-            own = split(line)
-            cuts = [(0, len(own))] if len(own) <= 2 * stretch else [(a, a + 2 * stretch) for a in range(0, len(own), stretch)]
-            for a, b in cuts:
-                for label, words_of in sets:
-                    if len(words_of & set(own[a:b])) >= 0.8 * len(words_of):
-                        matches.add((label, start + a))
-            start += len(own)
+            line_words = split(line)
+            for label, length, words_of in sets:
+                for start in range(0, max(1, len(line_words) - length), length):
+                    own = words_of & set(line_words[start:start + 2 * length])
+                    if len(own) >= 0.8 * len(words_of) and words_of & set(NAMES.get(label, "").split()) <= own:
+                        matches.add((label, first + start))
+            first += len(line_words)
         assert rows[i].n_words == len(words)
         assert sorted((f.label, f.start) for f in rows[i].found if f.phrase) == sorted(phrases)
         assert {(f.label, f.start) for f in rows[i].found if not f.phrase} == matches
 
 
+# Notices as they are written in practice, among made-up filler.
+LABELS = [
+    ("Licensed under CC BY-NC 4.0.", {"cc-by", "cc-by-nc"}),
+    ("Licensed under CC BY-SA 4.0.", {"cc-by", "cc-by-sa"}),
+    ("Released under the Apache License", {"apache"}),
+    ("Released under the MIT License", {"mit"}),
+    ("Licensed under the Mozilla Public License, Version 2.0", {"mpl"}),
+    ("Released under the terms of a license", set()),
+]
+
+
+def test_labels_of_notices(spark):
+    texts = [before + text + after for text, _ in LABELS for before, after in (("", ""), ("lorem " * 50 + "\n", "\n" + "ipsum " * 90))]
+    found = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    labels = {r.doc_id: {f.label for f in r.found} for r in found}
+    assert [labels[i] for i in range(len(texts))] == [expected for _, expected in LABELS for _ in range(2)]
+
+
 def test_empty_table(spark):
     assert license_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
