@@ -1,7 +1,7 @@
 """Finding licence notices in texts: an exact set-similarity join with notice templates.
 
-For each template the lines of a text are cut into overlapping blocks of twice the template's
-length.  A block matches if it holds the
+For each template a text is cut into overlapping blocks of twice the template's length, across
+line breaks, so that every notice lies whole in one of them.  A block matches if it holds the
 words that name the licence and at least a given share of the template's distinct words.
 Words are ordered by how often the corpus uses them.  A block that matches must hold one of
 the template's rarest few (the prefix filter), so all others are passed over unseen; blocks
@@ -112,7 +112,7 @@ class Templates:
 
 
 def _blocks(hits: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
-    """``line, start, end`` of the blocks that hold one of the words ``hits``."""
+    """``document, start, end`` of the blocks that hold one of the words ``hits``."""
     owners = np.searchsorted(offsets, hits, "right") - 1
     nth = (hits - offsets[owners]) // length
     found = np.unique(np.concatenate([np.stack([owners, nth], 1), np.stack([owners, np.maximum(nth - 1, 0)], 1)]), axis=0)
@@ -175,13 +175,12 @@ def _scan_slab(slab: words.Words, documents: int, known: Templates, sought: list
 
     ranks = known.ranks_of(slab.hashes)
     hits = np.flatnonzero(known.is_prefix.any(axis=0)[ranks])
-    lines = np.unique(np.concatenate([slab.offsets, np.searchsorted(slab.starts, np.flatnonzero(slab.data == 10))]))
     for number, (label, length) in enumerate(zip(known.labels, known.lengths, strict=True)):
-        for _, start, end in _blocks(hits[known.is_prefix[number][ranks[hits]]], lines, length):
+        for at, start, end in _blocks(hits[known.is_prefix[number][ranks[hits]]], slab.offsets, length):
             block = np.unique(ranks[start:end])
             score = known.share_in(number, block[block < len(known.vocabulary)], end - start)
             if score:
-                add(document(start), start, end - start, label, score, False)
+                add(at, start, end - start, label, score, False)
     return found
 
 

@@ -28,27 +28,30 @@ def test_against_every_block(spark, texts):
         words = split(text)
         phrases = [(label, at) for phrase, label in PHRASES.items() for at in range(len(words))
                    if words[at:at + len(phrase.split())] == phrase.split()]
-        matches, first = set(), 0
-        for line in (text or "").split("\n"):
-            line_words = split(line)
-            for label, length, words_of in sets:
-                for start in range(0, max(1, len(line_words) - length), length):
-                    own = words_of & set(line_words[start:start + 2 * length])
-                    if len(own) >= 0.8 * len(words_of) and words_of & set(NAMES.get(label, "").split()) <= own:
-                        matches.add((label, first + start))
-            first += len(line_words)
+        matches = set()
+        for label, length, words_of in sets:
+            for start in range(0, max(1, len(words) - length), length):
+                own = words_of & set(words[start:start + 2 * length])
+                if len(own) >= 0.8 * len(words_of) and words_of & set(NAMES.get(label, "").split()) <= own:
+                    matches.add((label, start))
         assert rows[i].n_words == len(words)
         assert sorted((f.label, f.start) for f in rows[i].found if f.phrase) == sorted(phrases)
         assert {(f.label, f.start) for f in rows[i].found if not f.phrase} == matches
 
 
-# Notices as they are written in practice, among made-up filler.
+# Notices as they are written in practice, some with the usual line breaks, among made-up filler.
 LABELS = [
     ("Licensed under CC BY-NC 4.0.", {"cc-by", "cc-by-nc"}),
     ("Licensed under CC BY-SA 4.0.", {"cc-by", "cc-by-sa"}),
     ("Released under the Apache License", {"apache"}),
     ("Released under the MIT License", {"mit"}),
     ("Licensed under the Mozilla Public License, Version 2.0", {"mpl"}),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+     "documentation files (the \"Software\"), to deal\nin the Software without restriction", {"mit"}),
+    ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that "
+     "the following conditions are met:", {"bsd"}),
+    (" * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public "
+     "License as published by\n * the Free Software Foundation, either version 3", {"gpl"}),
     ("Released under the terms of a license", set()),
 ]
 
