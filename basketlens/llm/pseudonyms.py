@@ -16,10 +16,14 @@ EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 SECRET = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,128}+(?![0-9A-Za-z])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
 DATE = r"(?<!\d)(?:\d{4}[-/.]\d{2}[-/.]\d{2}|\d{2}[-/.]\d{2}[-/.]\d{4})(?!\d)"
-PHONE = r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+#: Grouped 3-3-4, or with a country code in any grouping.
+PHONE = (r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+         r"|(?<![\w+])\+\d(?:[ .()/-]{0,2}\d){7,14}(?!\d)")
 PERSON_NUMBER = r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-ANY = "|".join([EMAIL, SECRET, ADDRESS, DATE, PHONE, PERSON_NUMBER, CARD])
+#: One run of digits or the usual groups, from every number on, since any number may stand next to a card's.
+CARD = r"(?<!\d)(?=(\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d))"
+CARD_IN_ANY_GROUPS = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+ANY = "|".join([EMAIL, SECRET, ADDRESS, DATE, PHONE, PERSON_NUMBER])
 
 #: Dates from 1800 to 2199 form the days below this product; others are left as they are.
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)
@@ -79,12 +83,23 @@ def _digits_into(form: Column, digits: Column) -> Column:
 
 
 def _card(found: Column, key: str) -> Column:
+    """The pseudonym of a number with a right check digit."""
     digits = F.regexp_replace(found, "[ -]", "")
     payload = permute_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
     # Ten candidates, of which one has the right check digit; built once, then filtered.
     candidates = F.transform(F.array(payload), lambda p: F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(p, d.cast("string"))), lambda n: F.call_function("luhn_check", n))[0])
-    return F.when(F.call_function("luhn_check", digits), _digits_into(found, candidates[0])).otherwise(found)
+    return _digits_into(found, candidates[0])
+
+
+def _without_cards(text: Column, key: str) -> Column:
+    """``text`` with pseudonyms for all card numbers, whatever numbers stand next to them."""
+    readings = F.concat(F.regexp_extract_all(text, F.lit(CARD), F.lit(1)), F.regexp_extract_all(text, F.lit(CARD_IN_ANY_GROUPS), F.lit(0)))
+    cards = F.filter(F.array_distinct(readings), lambda found: F.call_function("luhn_check", F.regexp_replace(found, "[ -]", "")))
+    # A reading that overlaps a card replaced before it is no longer found.
+    replaced = F.aggregate(cards, text, lambda so_far, card: F.regexp_replace(
+        so_far, F.concat(F.lit(r"(?<!\d)"), card, F.lit(r"(?!\d)")), _card(card, key)))
+    return F.when(text.rlike(CARD_IN_ANY_GROUPS), replaced).otherwise(text)
 
 
 def _address(found: Column, key: str) -> Column:
@@ -118,8 +133,7 @@ def pseudonym(found: Column, key: str) -> Column:
             .when(whole(SECRET), permute_text(found, key))
             .when(whole(ADDRESS), _address(found, key))
             .when(whole(DATE), _date(found, key))
-            .when(whole(f"{PHONE}|{PERSON_NUMBER}"), _digits_into(found, permute_text(F.regexp_replace(found, r"\D", ""), key)))
-            .otherwise(_card(found, key)))
+            .otherwise(_digits_into(found, permute_text(F.regexp_replace(found, r"\D", ""), key))))
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
@@ -132,9 +146,9 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text")
     """
     text = F.col(text_column)
     new = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda found: pseudonym(found, key))
-    between = F.split(text, ANY, -1)
+    between = F.transform(F.split(text, ANY, -1), lambda part: _without_cards(part, key))
     joined = F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    return docs.withColumn(text_column, F.when(text.rlike(ANY), joined).otherwise(text))
+    return docs.withColumn(text_column, F.when(text.rlike(f"{ANY}|{CARD_IN_ANY_GROUPS}"), joined).otherwise(text))
 
 
 def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str = EXAMPLE_KEY) -> DataFrame:
