@@ -162,10 +162,12 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     blocks = max(1, math.ceil((named.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARS))
     # Whole copies of an earlier text need no comparison: all their windows are repeated.
     copies = named.select("doc_id", F.sha2("text", 256).alias("content"))
+    # Each row is judged by its own text, since rows can share an id.
     copies = (copies.join(copies.groupBy("content").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1"), "content")
-              .where("doc_id > first").select("doc_id", F.lit(True).alias("is_copy")).distinct())
+              .where("doc_id > first").groupBy("doc_id").agg(F.collect_set(F.xxhash64("content")).alias("copied")))
+    is_copy = F.coalesce(F.array_contains("copied", F.xxhash64(F.sha2("text", 256))), F.lit(False))
     halves = _level(named, blocks, window, extend=False)
-    windows = _level(named.join(halves, "doc_id").join(copies, "doc_id", "left_anti"), blocks, window, extend=True)
+    windows = _level(named.join(halves, "doc_id").join(copies, "doc_id", "left").where(~is_copy).drop("copied"), blocks, window, extend=True)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -191,6 +193,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
                     ["doc_id", "n_words", "spans", "kept_text"])
 
     return (texts.join(windows, "doc_id", "left").join(copies, "doc_id", "left")
+            .withColumn("is_copy", is_copy).drop("copied")
             .mapInArrow(remove, "doc_id long, n_words long, spans array<struct<start:long,end:long>>, kept_text string"))
 
 

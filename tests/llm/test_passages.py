@@ -33,5 +33,13 @@ def test_against_every_window(spark, small_dir, monkeypatch, chars):
     assert sorted(found, key=str) == brute_force(rows)
 
 
+def test_an_id_with_a_copied_and_a_new_text(spark):
+    old, new = (" ".join(f"{letter}{i}" for i in range(20)) for letter in "ab")  # made-up texts
+    rows = [(1, old), (2, old), (2, new), (3, "c " + new)]
+    found = [(r.doc_id, r.n_words, sum(s.end - s.start for s in r.spans), r.kept_text)
+             for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(found, key=str) == brute_force(rows) == [(1, 20, 0, old), (2, 20, 0, new), (2, 20, 20, ""), (3, 21, 20, "c")]
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
