@@ -22,8 +22,10 @@ from basketlens.session import ship_package
 
 #: Labelled and unlabelled documents that the classifiers are fitted to, at most.
 LABELLED_ROWS, UNLABELLED_ROWS = 12_000, 6_000
-ROUNDS, SURE, LEAST_DOCUMENTS = 3, 0.97, 16
-TEXT_SLOTS, PAGE_SLOTS, STEPS = 1 << 16, 1 << 12, 24
+ROUNDS, SURE, LEAST_SURE = 3, 0.97, 16
+#: A slot counts from so many documents on, if their labels are off the average by more than chance.
+LEAST_DOCUMENTS = 4
+TEXT_SLOTS, PAGE_SLOTS, STEPS = 1 << 20, 1 << 12, 24
 
 
 @dataclass
@@ -38,17 +40,35 @@ class Rows:
         offsets = np.concatenate([[0], np.cumsum(sizes)])
         return Rows(self.slots[np.repeat(self.offsets[picked] - offsets[:-1], sizes) + np.arange(offsets[-1])], offsets)
 
+    def only(self, wanted: np.ndarray, slots: int) -> Rows:
+        """The same documents with the ``wanted`` slots alone, numbered by their place in it."""
+        place = np.full(slots, -1)
+        place[wanted] = np.arange(len(wanted))
+        places = place[self.slots]
+        return Rows(places[places >= 0], np.concatenate([[0], np.cumsum(places >= 0)])[self.offsets])
+
     def sums(self, weights: np.ndarray) -> np.ndarray:
         return np.diff(np.concatenate([[0], np.cumsum(weights[self.slots])])[self.offsets])
 
 
-def fit_linear(rows: Rows, good: np.ndarray, slots: int, steps: int = 1500, batch: int = 256, pull: float = 3e-4) -> np.ndarray:
-    """Logistic regression by Adam; the last weight is the constant.
+def telling_slots(rows: Rows, good: np.ndarray, slots: int) -> np.ndarray:
+    """Slots whose documents are good, or bad, more often than chance explains.
 
-    Slots that few documents have keep the weight 0: they would only fit noise.
+    A rare word counts if nearly all of its documents are bad, as with insults in the less
+    frequent languages; words without a bearing on the label would only fit noise.
     """
-    common = np.append(np.bincount(rows.slots, minlength=slots) >= LEAST_DOCUMENTS, True)
-    weights, first, second, step = (np.zeros(slots + 1) for _ in range(4))
+    share, sizes = good.mean(), np.diff(rows.offsets)
+    documents = np.bincount(rows.slots, minlength=slots)
+    off = np.bincount(rows.slots, np.repeat(good, sizes), slots) - share * documents
+    enough = documents >= LEAST_DOCUMENTS
+    deviations = np.sqrt(2 * np.log(max(2, enough.sum())))  # the most to expect by chance among so many slots
+    return np.flatnonzero(enough & (np.abs(off) >= deviations * np.sqrt(documents * share * (1 - share))))
+
+
+def fit_linear(rows: Rows, good: np.ndarray, slots: int, telling: np.ndarray, steps: int = 1500, batch: int = 256, pull: float = 1e-4) -> np.ndarray:
+    """Logistic regression on the ``telling`` slots by Adam; the last weight is the constant."""
+    rows, telling = rows.only(telling, slots), np.append(telling, slots)
+    weights, first, second = (np.zeros(len(telling)) for _ in range(3))
     rng, step = np.random.default_rng(5), 0
     while step < steps:
         order = rng.permutation(len(good))
@@ -56,12 +76,14 @@ def fit_linear(rows: Rows, good: np.ndarray, slots: int, steps: int = 1500, batc
             picked = order[at:at + batch]
             part = rows.take(picked)
             off = 1 / (1 + np.exp(-(part.sums(weights) + weights[-1]))) - good[picked]
-            slope = np.bincount(part.slots, np.repeat(off, np.diff(part.offsets)), slots + 1) / len(picked) + pull * weights
+            slope = np.bincount(part.slots, np.repeat(off, np.diff(part.offsets)), len(telling)) / len(picked) + pull * weights
             slope[-1] = off.mean()
             step += 1
             first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
-            weights -= common * 0.02 * (1.02 - min(1, step / steps)) * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    return weights
+            weights -= 0.02 * (1.02 - min(1, step / steps)) * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+    result = np.zeros(slots + 1)
+    result[telling] = weights
+    return result
 
 
 def sure_labels(odds: np.ndarray, held: np.ndarray, good: np.ndarray) -> np.ndarray:
@@ -72,7 +94,7 @@ def sure_labels(odds: np.ndarray, held: np.ndarray, good: np.ndarray) -> np.ndar
     for label, side in ((1.0, odds), (0.0, -odds)):
         order = held[np.argsort(-side[held], kind="stable")]
         right = np.cumsum(good[order] == label) / np.arange(1, len(order) + 1)
-        enough = np.flatnonzero((right >= SURE) & (np.arange(1, len(order) + 1) >= LEAST_DOCUMENTS))
+        enough = np.flatnonzero((right >= SURE) & (np.arange(1, len(order) + 1) >= LEAST_SURE))
         if len(enough):
             labels[side >= side[order[enough[-1]]]] = label
     return labels
@@ -136,11 +158,13 @@ def co_train(text: Rows, layout: np.ndarray, named: np.ndarray, good: np.ndarray
     held, fitted = labelled[::4], np.delete(labelled, np.s_[::4])
     believed = [np.where(np.isin(np.arange(len(good)), fitted), good, np.nan) for _ in views]
     open_rows = np.isnan(good)
+    # By given labels alone: one view's guesses, nearly all of them bad, would hide what the other's rare words tell.
+    telling = [telling_slots(view.take(fitted), good[fitted], size) for view, size in zip(views, slots, strict=True)]
     for round_ in range(ROUNDS):
         weights, calibration, sure = [], [], []
-        for view, size, belief in zip(views, slots, believed, strict=True):
+        for view, size, told, belief in zip(views, slots, telling, believed, strict=True):
             known = np.flatnonzero(~np.isnan(belief))
-            weights.append(fit_linear(view.take(known), belief[known], size))
+            weights.append(fit_linear(view.take(known), belief[known], size, told))
             odds = np.clip(view.sums(weights[-1]) + weights[-1][-1], -20, 20)
             calibration.append(fit_dense(odds[held, None], good[held]))
             sure.append(sure_labels(odds, held, good))
@@ -194,7 +218,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABE
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                     page_columns: tuple[str, ...] = ("source", "lang"), least_chance: float = 0.3) -> DataFrame:
+                     page_columns: tuple[str, ...] = ("source", "lang"), least_chance: float = 0.5) -> DataFrame:
     """``doc_id, text_chance, page_chance, good_chance, kept`` for every document.
 
     ``labels`` has ``doc_id, good``; the fit uses at most ``LABELLED_ROWS`` of them and

@@ -12,6 +12,9 @@ def test_held_out_documents(spark, data_root):
     judged = found.join(labels.where(held), "doc_id")
     rates = {r.good: r.kept for r in judged.groupBy("good").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
     assert rates[1] > 0.97 and rates[0] < 0.5
+    toxic = spark.read.parquet(f"{folder}/labels.parquet").where("toxic = 1").select("doc_id")
+    kept = judged.join(toxic, "doc_id").join(docs.select("doc_id", "lang"), "doc_id").groupBy(F.col("lang") == "en").agg(F.avg(F.col("kept").cast("int")))
+    assert all(share < 0.5 for _, share in kept.collect())
 
 
 def test_odd_rows(spark):
