@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections.abc import Iterator
 from urllib.parse import unquote
 
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketlens.operators.staging import materialize
 from basketlens.session import scratch_path, ship_package
@@ -42,6 +44,17 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+@F.arrow_udf(T.BinaryType())
+def _packed(payloads: pa.Array) -> pa.Array:
+    """Payloads compressed for the way between tasks: far smaller than what the shuffle makes of them."""
+    return pa.array([p.as_py() and zlib.compress(p.as_buffer(), 1) for p in payloads], pa.binary())
+
+
+@F.arrow_udf(T.StringType())
+def _unpacked(payloads: pa.Array) -> pa.Array:
+    return pa.array([zlib.decompress(p.as_buffer()) if p.as_py() else b"" for p in payloads], pa.binary()).view(pa.string())
+
+
 def _record_id(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
 
@@ -92,6 +105,7 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
     id, if there is one.  Line breaks in URLs are percent-encoded and a missing URL is left out.
     Other columns are ignored; an empty table gives an empty index.
     """
+    ship_package(pages.sparkSession)
     payload = F.coalesce(F.col(payload_column).cast("string"), F.lit(""))
     rows = pages.select(F.col(id_column).cast("long").alias("page_id"), F.col(url_column).cast("string").alias("url"), payload.alias("payload"))
     total = rows.agg(F.sum(F.octet_length("payload").cast("long"))).first()[0] or 0
@@ -101,13 +115,12 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
     slim = rows.select("page_id", "url", "payload_digest", F.octet_length("payload").cast("long").alias("payload_bytes"), "archive")
     index = materialize(build_index(slim, archives, least_bytes, captured_at), "warc-index", f"{path}/index")
     # What the index says about a page reaches its payload in the one shuffle that deals out the archives.
-    known = index.select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("payload"),
-                         "payload_digest", "archive", "refers_to").where("refers_to is not null").distinct()
+    known = (index.where("refers_to is not null").groupBy("archive", "page_id", "payload_digest").agg(F.max("refers_to").alias("refers_to")))
     same_page = Window.partitionBy("archive", "page_id", "payload_digest")
-    records = (rows.withColumn("refers_to", F.lit(None).cast("long")).unionByName(known).repartition(archives, "archive")
-               .withColumn("refers_to", F.max("refers_to").over(same_page)).where("payload is not null")
-               .withColumn("payload_bytes", F.octet_length("payload").cast("long")))
-    body = F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise("")
+    sent = rows.withColumn("payload_bytes", F.octet_length("payload").cast("long")).withColumn("payload", _packed("payload"))
+    records = (sent.unionByName(known, allowMissingColumns=True).repartition(archives, "archive")
+               .withColumn("refers_to", F.max("refers_to").over(same_page)).where("payload_bytes is not null"))
+    body = _unpacked(F.when(F.col("refers_to").isNull(), F.col("payload")))
     (records.sortWithinPartitions("archive", "page_id", "payload_digest", "url")
      .select("archive", F.concat(record_head(captured_at), body).alias("record"))
      .write.partitionBy("archive").option("lineSep", END).option("compression", "none").text(f"{path}/archives"))
@@ -151,7 +164,8 @@ def read_records(selected: DataFrame, path: str, range_bytes: int = RANGE_BYTES,
     """
     spark = selected.sparkSession
     ship_package(spark)
-    if selected.isEmpty():
+    total = selected.agg(F.sum("length")).first()[0]
+    if not total:
         return spark.createDataFrame([], _RECORD)
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{path}/archives")
              .select("path", F.regexp_extract("path", r"archive=(\d+)/[^/]*$", 1).cast("int").alias("archive")))
@@ -167,7 +181,9 @@ def read_records(selected: DataFrame, path: str, range_bytes: int = RANGE_BYTES,
                 found = [parse_record(data[p["offset"] - row["first"]:p["offset"] - row["first"] + p["length"]]) for p in row["places"]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, field.type) for c, field in zip(zip(*found, strict=True), schema, strict=True)], schema=schema)
 
-    return byte_ranges(selected, range_bytes, gap_bytes).join(files, "archive").mapInArrow(fetch, _RECORD)
+    # The ranges are small rows that stand for much data, so they are dealt out by the bytes to read.
+    return (byte_ranges(selected, range_bytes, gap_bytes).join(files, "archive")
+            .repartition(math.ceil(total / range_bytes), "archive", "first").mapInArrow(fetch, _RECORD))
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
