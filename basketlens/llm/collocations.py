@@ -108,6 +108,16 @@ def _split_depth(prefixes: list[np.ndarray], room: np.ndarray, heavy: list[np.nd
     return depth
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """All lowest bytes of the values, then all second ones and so on: small numbers compress well this way."""
+    return np.ascontiguousarray(values.reshape(-1, 1).view(np.uint8).T).tobytes()
+
+
+def _values(planes: bytes) -> np.ndarray:
+    """The 32-bit numbers that ``_planes`` packed."""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+
+
 def _phrases(matrix: np.ndarray, length: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(matrix) + 1) * length, pa.int32()), pa.array(np.ascontiguousarray(matrix).view(np.int64).ravel()))
 
@@ -158,8 +168,8 @@ def dealt_suffixes(texts: DataFrame, frequent: np.ndarray, heavy: list[np.ndarra
                 if used[0]:
                     used, local = np.append(0, used), local + 1
                 rows.append((int(tree[start]), str(lang_names[lang[start]]), vocabulary[used[1:] - 1].tobytes(),
-                             np.ascontiguousarray(local.reshape(matrix.shape).T.astype(np.uint32)).tobytes(),
-                             depth[own].astype(np.uint8).tobytes(), counts[start:end].astype(np.uint32).tobytes()))
+                             _planes(np.ascontiguousarray(local.reshape(matrix.shape).T.astype(np.uint32))),
+                             depth[own].astype(np.uint8).tobytes(), _planes(counts[start:end].astype(np.uint32))))
             kinds = [pa.int64(), pa.string(), *[pa.binary()] * 4]
             for first in range(0, len(rows), 1000):
                 yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows[first:first + 1000], strict=True), kinds, strict=True)], names)
@@ -172,10 +182,10 @@ def subtree_counts(packed: pa.Table, least: int) -> pa.Table:
     vocabularies = [np.frombuffer(p["vocabulary"], np.uint64) for p in parts]
     vocabulary, ranks = np.unique(np.concatenate(vocabularies), return_inverse=True)
     ranks = np.split(ranks.astype(np.uint32) + np.uint32(1), np.cumsum([len(v) for v in vocabularies])[:-1])
-    suffixes = np.concatenate([np.append(np.uint32(0), rank)[np.frombuffer(p["suffixes"], np.uint32).reshape(MAX_WORDS, -1)]
+    suffixes = np.concatenate([np.append(np.uint32(0), rank)[_values(p["suffixes"]).reshape(MAX_WORDS, -1)]
                                for p, rank in zip(parts, ranks, strict=True)], axis=1)
     depths = np.concatenate([np.frombuffer(p["depths"], np.uint8) for p in parts])
-    counts = np.concatenate([np.frombuffer(p["counts"], np.uint32) for p in parts]).astype(np.int64)
+    counts = np.concatenate([_values(p["counts"]) for p in parts]).astype(np.int64)
     lang = np.repeat(np.arange(len(parts)), [len(p["depths"]) for p in parts])
     order = np.lexsort(suffixes[::-1])
     suffixes, depths, counts, lang = suffixes[:, order], depths[order], counts[order], lang[order]
