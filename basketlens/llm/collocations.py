@@ -29,7 +29,7 @@ MAX_WORDS = 5
 #: Suffixes whose subtrees one task builds.
 GROUP_SUFFIXES = 2_000_000
 #: Words of text whose suffixes are merged before they are sent.
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 1_000_000
 #: Slots of the table that tells rare words from others.  Words that share a slot with a frequent
 #: one are counted needlessly, but rightly.
 SLOTS = 1 << 22
