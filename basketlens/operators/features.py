@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.dates import floor_days_between, shift_days
+from basketlens.functions.dates import floor_days_between, shift_days, year_month
 from basketlens.operators.lines import (catalogue_summary, distinct_lines, line_measures,
                                         with_purchase_time)
 
@@ -41,6 +41,30 @@ def aggregate_members(measured: DataFrame) -> DataFrame:
                  .alias("categories")))
 
 
+def member_months(measured: DataFrame) -> DataFrame:
+    """Purchases per member and month from measured lines.
+
+    Columns: member_number, year_month, lines, frequency, amount, categories,
+    last_purchased_at.  Lines without a purchase time form a row with a null month, those
+    without a member are rows of the null member.
+    """
+    return (measured.groupBy("member_number", year_month("purchased_at").alias("year_month"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.sum("counted_rows").cast("long").alias("frequency"),
+                 F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("amount"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("categories")))).alias("categories"),
+                 F.max("purchased_at").alias("last_purchased_at")))
+
+
+def aggregates_from_months(months: DataFrame) -> DataFrame:
+    """Member aggregates, as ``aggregate_members`` gives them, from the rows of ``member_months``."""
+    return (months.groupBy("member_number")
+            .agg(F.max("last_purchased_at").alias("last_purchased_at"),
+                 F.sum("frequency").cast("long").alias("frequency"),
+                 F.sum("amount").cast("decimal(38,2)").alias("monetary"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("categories")))).alias("categories")))
+
+
 def member_aggregates(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Member aggregates straight from raw purchase lines and the catalogue."""
     return aggregate_members(measured_lines(lines, products))

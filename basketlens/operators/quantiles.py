@@ -47,14 +47,22 @@ def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def exact_quantiles(df: DataFrame, cols: list[str], probs=QUARTILES,
                     accuracy: int = 10_000) -> dict:
-    """Exact linear-interpolation quantiles: {column: (n, [edge per prob] or None)}.
+    """Exact linear-interpolation quantiles: {column: (n, [edge per prob] or None)}."""
+    found = exact_group_quantiles(long_values(df, cols), probs, accuracy)
+    return {c: found.get(c, (0, None)) for c in cols}
+
+
+def exact_group_quantiles(vals: DataFrame, probs=QUARTILES, accuracy: int = 10_000) -> dict:
+    """Exact quantiles of many groups at once: {feature: (n, [edge per prob])}.
+
+    ``vals`` has ``feature, value`` (see ``long_values``), where ``feature`` names the group.
+    It is read three times, however many groups there are.
 
     The sketch is read at a geometric grid of offsets around each probability,
     so once n is known the narrowest bracket whose rank margin covers the
     sketch error (n/accuracy) plus rounding can be chosen without another pass.
     """
-    spark = df.sparkSession
-    vals = long_values(df, cols)
+    spark = vals.sparkSession
     probs = [float(p) for p in probs]
     offsets = [2.0 ** j / accuracy for j in range(int(math.log2(accuracy)) + 2)]
     grid = sorted({min(1.0, max(0.0, p + sgn * d)) for p in probs for d in offsets
@@ -82,10 +90,7 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs=QUARTILES,
         if all(k in found and r_lo in found[k] and r_hi in found[k]
                for k, (_, r_lo, r_hi) in wanted.items()):
             out = {}
-            for c in cols:
-                if c not in sketch:
-                    out[c] = (0, None)
-                    continue
+            for c in sketch:
                 edges = []
                 for t in range(len(probs)):
                     frac, r_lo, r_hi = wanted[(c, t)]

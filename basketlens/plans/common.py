@@ -1,13 +1,14 @@
 """Shared building blocks of the member jobs.
 
-``MemberStudy`` derives, once per job, the member table and everything computed
-from it.  The member aggregates are written to the shared folder and read back,
-so later fits and reports reuse them instead of re-reading the purchase lines,
-and a lost executor only costs a re-read of finished files.
+``MemberStudy`` gives the member table and everything computed from it.  Purchases
+per member and month and the member features are stored in the shared folder the
+first time that any job needs them.  Later jobs find them there and read no purchase
+line, for as long as the input files stay the same.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from basketlens.operators import features as feat
 from basketlens.operators.scoring import RfmModel, score_labels, tiers, value_labels
 from basketlens.operators.staging import materialize
+from basketlens.operators.store import kept_table
 from basketlens.sources import tables
 
 # Labelling methods compared by the method reports, in report order.
@@ -23,26 +25,35 @@ METHODS = ["rfm", "tier", "score", "value"]
 
 
 class MemberStudy:
-    """Member features, RFM scores and rule labellings of one set of inputs."""
+    """Member features, RFM scores and rule labellings of one set of inputs.
+
+    The inputs are the tables of ``data_dir``, or ``lines`` and ``products`` in their
+    place; only results of stored tables can be shared with other jobs.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, *,
-                 lines: DataFrame | None = None, products: DataFrame | None = None,
-                 store: bool = True):
+                 lines: DataFrame | None = None, products: DataFrame | None = None):
         self.spark = spark
         self.lines = lines if lines is not None else tables.purchase_lines(spark, data_dir)
         self.products = products if products is not None else tables.products(spark, data_dir)
-        self.store = store
+        self.inputs = None
+        if lines is None and products is None:
+            self.inputs = [tables.table_path(data_dir, t) for t in ("purchase_lines", "products")]
+
+    def kept(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A stored table made from the inputs, shared with other jobs if they can find it."""
+        return kept_table(self.spark, name, self.inputs, build) if self.inputs else materialize(build(), name)
 
     @cached_property
-    def aggregates(self) -> DataFrame:
-        """Stored member aggregates (one row per member plus the null member)."""
-        a = feat.member_aggregates(self.lines, self.products)
-        return materialize(a, "member-aggregates") if self.store else a
+    def months(self) -> DataFrame:
+        """Purchases per member and month, the null member included (see ``member_months``)."""
+        return self.kept("member-months", lambda: feat.member_months(feat.measured_lines(self.lines, self.products)))
 
     @cached_property
     def features(self) -> DataFrame:
         """member_number, recency, frequency, monetary, category_diversity."""
-        return feat.features_from_aggregates(self.aggregates)
+        return self.kept("member-features",
+                         lambda: feat.features_from_aggregates(feat.aggregates_from_months(self.months)))
 
     @cached_property
     def imputed(self) -> DataFrame:

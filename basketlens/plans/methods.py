@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators.features import FEATURES, measured_lines
+from basketlens.operators.features import FEATURES
 from basketlens.operators.joins import skew_aware_join
 from basketlens.operators.lines import enrich
 from basketlens.operators.reports import rounded_share
@@ -92,15 +92,9 @@ def profiles_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_month_spend(st: MemberStudy) -> DataFrame:
-    """Spend per (member, month) over lines with a member and a purchase time.
-
-    Aggregating before the label join keeps the join at member x month size
-    however many lines a member has.
-    """
-    m = measured_lines(st.lines, st.products)
-    m = m.where(F.col("member_number").isNotNull() & F.col("purchased_at").isNotNull())
-    return (m.groupBy("member_number", F.date_format("purchased_at", "yyyy-MM").alias("year_month"))
-            .agg(F.sum("amount").alias("amount")))
+    """Spend per (member, month) over lines with a member and a purchase time."""
+    return (st.months.where("member_number is not null and year_month is not null")
+            .select("member_number", "year_month", "amount"))
 
 
 def monthly_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:

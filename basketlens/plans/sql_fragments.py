@@ -52,7 +52,7 @@ features AS (
 )"""
 
 
-def _bins(value: str, edges: str) -> str:
+def bins(value: str, edges: str) -> str:
     return (f"(CAST({value} > {edges}[1] AS INTEGER) + CAST({value} > {edges}[2] AS INTEGER)"
             f" + CAST({value} > {edges}[3] AS INTEGER))")
 
@@ -72,9 +72,9 @@ edges AS (
 ),
 scores AS (
     SELECT member_number,
-           CAST(4 - {_bins('CAST(recency AS DOUBLE)', 're')} AS INTEGER) AS r_score,
-           CAST(1 + {_bins('CAST(frequency AS DOUBLE)', 'fe')} AS INTEGER) AS f_score,
-           CAST(1 + {_bins('CAST(monetary AS DOUBLE)', 'me')} AS INTEGER) AS m_score
+           CAST(4 - {bins('CAST(recency AS DOUBLE)', 're')} AS INTEGER) AS r_score,
+           CAST(1 + {bins('CAST(frequency AS DOUBLE)', 'fe')} AS INTEGER) AS f_score,
+           CAST(1 + {bins('CAST(monetary AS DOUBLE)', 'me')} AS INTEGER) AS m_score
     FROM imputed, edges
 ),
 summed AS (SELECT *, CAST(r_score + f_score + m_score AS INTEGER) AS rfm_score FROM scores),
@@ -84,7 +84,7 @@ score_edges AS (
 members AS (
     SELECT f.member_number, f.recency, f.frequency, f.monetary, f.category_diversity,
            s.r_score, s.f_score, s.m_score, s.rfm_score,
-           CAST({_bins('CAST(s.rfm_score AS DOUBLE)', 'se')} AS INTEGER) AS rfm_cluster,
+           CAST({bins('CAST(s.rfm_score AS DOUBLE)', 'se')} AS INTEGER) AS rfm_cluster,
            CASE WHEN s.rfm_score >= 10 THEN 'VIP'
                 WHEN s.rfm_score >= 7 THEN 'Loyal Customers'
                 WHEN s.rfm_score >= 4 THEN 'Ordinary Buyers'
