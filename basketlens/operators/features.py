@@ -72,8 +72,12 @@ def member_aggregates(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def merge_aggregates(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Merge two aggregate tables over disjoint line sets (an upsert by member)."""
-    both = stored.unionByName(new)
-    return (both.groupBy("member_number")
+    return combine_aggregates(stored.unionByName(new))
+
+
+def combine_aggregates(parts: DataFrame) -> DataFrame:
+    """One row per member from member aggregates over disjoint line sets."""
+    return (parts.groupBy("member_number")
             .agg(F.max("last_purchased_at").alias("last_purchased_at"),
                  F.sum("frequency").cast("long").alias("frequency"),
                  F.sum("monetary").cast("decimal(38,2)").alias("monetary"),

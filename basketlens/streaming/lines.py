@@ -2,66 +2,82 @@
 
 Purchase-line files land in a folder in load order.  A file-source stream
 reads them in micro-batches; ``foreachBatch`` turns each batch into updates of
-three stored tables under ``out_dir``:
+these tables under ``out_dir``:
 
+* ``counted``: the ledger, which holds the id of every line that ever came.
 * ``clean``: one row per line id with a parseable purchase time, partitioned
   by purchase month and ingest epoch; ``quarantine``: lines whose date does
   not parse, by epoch.
-* ``members``: member aggregates (last purchase, frequency, spend, category
-  set), one full version per epoch.
-* ``months``: monthly lines, joined rows and spend, one version per epoch.
-
-A copy of a line is recognised however late it arrives: each batch is first
-deduplicated, then anti-joined against the clean rows of earlier epochs, read
-only for the purchase months present in the batch (partition pruning), and
-against the quarantine.  Every write of epoch e replaces only epoch e's
-output, and aggregates of epoch e are built from the latest version before e,
-so a batch re-run after a failure or restart gives the same tables.  Stream
-progress is kept in the checkpoint folder; stopping and restarting resumes
-without loss or doubles.  Dedup state therefore lives in the clean table
-itself rather than in an unbounded streaming state store.
+* ``members`` and ``months``: what each epoch adds to the member aggregates
+  and to the monthly lines, joined rows and spend.
+
+A copy of a line is recognised by its id alone, however late it arrives and
+whatever else in it has changed.  Tills hand out ids in sequence, so the ledger
+is partitioned by ranges of ids: a batch reads the few ranges that its own ids
+fall into, not the line table and not the whole ledger.
+
+Every write of epoch e replaces only epoch e's output and depends only on
+earlier epochs, so a batch that runs again after a failure gives the same
+tables.  Stream progress is kept in the checkpoint folder; stopping and
+restarting resumes without loss or doubles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import year_month
-from basketlens.operators.features import aggregate_members, merge_aggregates
+from basketlens.operators.features import aggregate_members, combine_aggregates
 from basketlens.operators.lines import catalogue_summary, line_measures
+from basketlens.operators.store import read_if_stored
 from basketlens.plans.lines import CLEAN_COLUMNS, clean_lines
 from basketlens.plans.sql_fragments import LINES
 from basketlens.sources import tables
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table stored at ``path``, or None before its first rows.  A table that is there but
-    can't be read is an error: taken for a missing one, it would count old lines again."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
+#: Line ids per partition of the ledger.
+LEDGER_RANGE = 1 << 22
+#: Epochs after which their additions are summed up in one table.
+SUM_UP_EVERY = 16
 
 
-def _latest_before(spark: SparkSession, root: str, epoch: int) -> DataFrame | None:
-    """The newest stored version (epoch folder) older than ``epoch``, if any."""
-    stored = _stored(spark, root)
-    if stored is None:
-        return None
-    versions = [r[0] for r in stored.select("epoch").distinct().where(F.col("epoch") < epoch)
-                .collect()]
-    if not versions:
-        return None
-    return stored.where(F.col("epoch") == max(versions)).drop("epoch")
+def _write_epoch(df: DataFrame, path: str, epoch: int, *partitions: str) -> None:
+    """Store ``df`` as the output of ``epoch``, in place of what an earlier attempt wrote."""
+    (df.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "epoch").parquet(path))
 
 
-def _write_version(df: DataFrame, root: str, epoch: int) -> None:
-    (df.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(root))
+class RunningTotals:
+    """A table of totals that grows by what each epoch adds.
+
+    An epoch writes its additions alone.  Every ``SUM_UP_EVERY`` epochs they are summed up, so
+    readers add up few tables however long the stream has run.
+    """
+
+    def __init__(self, path: str, combine: Callable[[DataFrame], DataFrame]):
+        self.path, self.combine = path, combine
+
+    def add(self, additions: DataFrame, epoch: int) -> None:
+        _write_epoch(additions, f"{self.path}/added", epoch)
+        if epoch % SUM_UP_EVERY == SUM_UP_EVERY - 1:
+            _write_epoch(self.upto(additions.sparkSession, epoch), f"{self.path}/summed", epoch)
+
+    def upto(self, spark: SparkSession, epoch: int | None = None) -> DataFrame:
+        """The totals after ``epoch``, or after the latest one."""
+        added = spark.read.parquet(f"{self.path}/added")
+        summed = read_if_stored(spark, f"{self.path}/summed")
+        base = None
+        if summed is not None:
+            earlier = summed if epoch is None else summed.where(F.col("epoch") < epoch)
+            base = earlier.agg(F.max("epoch")).first()[0]
+        if epoch is not None:
+            added = added.where(F.col("epoch") <= epoch)
+        if base is not None:
+            added = added.where(F.col("epoch") > base).unionByName(summed.where(F.col("epoch") == base))
+        return self.combine(added.drop("epoch"))
 
 
 MONTH_COLUMNS = ["year_month", "lines", "joined_rows", "amount"]
@@ -76,19 +92,25 @@ def monthly_totals(measured: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("amount")))
 
 
-def merge_months(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return (stored.unionByName(new).groupBy("year_month")
+def combine_months(months: DataFrame) -> DataFrame:
+    return (months.groupBy("year_month")
             .agg(F.sum("lines").cast("long").alias("lines"),
                  F.sum("joined_rows").cast("long").alias("joined_rows"),
                  F.sum("amount").cast("decimal(38,2)").alias("amount")))
 
 
+def _id_range() -> Column:
+    return F.floor(F.col("line_id") / LEDGER_RANGE)
+
+
 class LineIngest:
-    """The per-batch update of the clean, quarantine, member and month tables."""
+    """The per-batch update of the ledger and of the clean, quarantine, member and month tables."""
 
     def __init__(self, out_dir: str, products: DataFrame):
         self.out = out_dir.rstrip("/")
         self.products = products
+        self.member_totals = RunningTotals(f"{self.out}/members", combine_aggregates)
+        self.month_totals = RunningTotals(f"{self.out}/months", combine_months)
 
     @property
     def clean_path(self) -> str:
@@ -99,69 +121,41 @@ class LineIngest:
         return f"{self.out}/quarantine"
 
     @property
-    def members_path(self) -> str:
-        return f"{self.out}/members"
-
-    @property
-    def months_path(self) -> str:
-        return f"{self.out}/months"
+    def ledger_path(self) -> str:
+        return f"{self.out}/counted"
 
     def new_lines(self, lines: DataFrame, epoch: int) -> DataFrame:
-        """The lines of a cleaned batch that no earlier epoch has stored."""
-        spark = lines.sparkSession
-        months = [r[0] for r in lines.select("purchase_month").distinct().collect()
-                  if r[0] is not None]
-        fresh = lines
-        clean = _stored(spark, self.clean_path)
-        if clean is not None and months:
-            seen = (clean.where(F.col("purchase_month").isin(months) & (F.col("epoch") < epoch))
-                    .select("line_id"))
-            fresh = fresh.join(seen, "line_id", "left_anti")
-        quarantine = _stored(spark, self.quarantine_path)
-        if quarantine is not None:
-            seen_q = (quarantine.where(F.col("epoch") < epoch).select("line_id"))
-            fresh = fresh.join(seen_q, "line_id", "left_anti")
-        return fresh
+        """The lines of a cleaned batch whose ids no earlier epoch has counted."""
+        counted = read_if_stored(lines.sparkSession, self.ledger_path)
+        if counted is None:
+            return lines
+        ranges = [r[0] for r in lines.select(_id_range()).distinct().collect()]
+        seen = counted.where(F.col("id_range").isin(ranges) & (F.col("epoch") < epoch)).select("line_id")
+        return lines.join(seen, "line_id", "left_anti")
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
         lines = clean_lines(batch).persist()
         fresh = self.new_lines(lines, epoch).persist()
         try:
-            (fresh.where(F.col("purchased_at").isNotNull()).select(*CLEAN_COLUMNS)
-             .withColumn("epoch", F.lit(epoch))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("purchase_month", "epoch").parquet(self.clean_path))
-            (fresh.where(F.col("purchased_at").isNull())
-             .select("line_id", "member_number", "purchase_date", "product_id", "items",
-                     "loaded_at", F.lit(epoch).alias("epoch"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("epoch").parquet(self.quarantine_path))
-            summary = catalogue_summary(self.products)
+            _write_epoch(fresh.where(F.col("purchased_at").isNotNull()).select(*CLEAN_COLUMNS),
+                         self.clean_path, epoch, "purchase_month")
+            _write_epoch(fresh.where(F.col("purchased_at").isNull())
+                         .select("line_id", "member_number", "purchase_date", "product_id", "items", "loaded_at"),
+                         self.quarantine_path, epoch)
             measured = line_measures(fresh.select("line_id", "member_number", "purchased_at",
-                                                  "product_id", "items"), summary)
-            new_members = aggregate_members(measured)
-            old = _latest_before(spark, self.members_path, epoch)
-            members = new_members if old is None else merge_aggregates(old, new_members)
-            _write_version(members, self.members_path, epoch)
-            new_months = monthly_totals(measured)
-            old_m = _latest_before(spark, self.months_path, epoch)
-            months = new_months if old_m is None else merge_months(old_m, new_months)
-            _write_version(months, self.months_path, epoch)
+                                                  "product_id", "items"), catalogue_summary(self.products))
+            self.member_totals.add(aggregate_members(measured), epoch)
+            self.month_totals.add(monthly_totals(measured), epoch)
+            _write_epoch(fresh.select("line_id", _id_range().alias("id_range")), self.ledger_path, epoch, "id_range")
         finally:
             fresh.unpersist()
             lines.unpersist()
 
-    def latest(self, spark: SparkSession, root: str) -> DataFrame:
-        stored = spark.read.parquet(root)
-        last = stored.select(F.max("epoch")).first()[0]
-        return stored.where(F.col("epoch") == last).drop("epoch")
-
     def members(self, spark: SparkSession) -> DataFrame:
-        return self.latest(spark, self.members_path)
+        return self.member_totals.upto(spark)
 
     def months(self, spark: SparkSession) -> DataFrame:
-        return self.latest(spark, self.months_path).select(*MONTH_COLUMNS)
+        return self.month_totals.upto(spark).select(*MONTH_COLUMNS)
 
     def clean(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.clean_path).select(*CLEAN_COLUMNS)
