@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.rules import CLUSTER_PERSONAS, CLUSTER_STRATEGIES, lookup
-from basketlens.operators.clustering import (Centroids, fit_mixture, fixed_layout, kmeans_best_of,
-                                             mixture_output, renumber, spend_order)
+from basketlens.operators.clustering import (Centroids, Mixture, fit_mixture, fixed_layout, kmeans_best_of,
+                                             spend_order)
 from basketlens.operators.features import FEATURES
 from basketlens.operators.models import SegmentModel
 from basketlens.operators.scaling import Standardizer
@@ -46,37 +46,35 @@ class ClusterStudy(MemberStudy):
         return imp.select("member_number", "monetary",
                           self.scaler.vector().alias("features_array"))
 
-    @cached_property
-    def kmeans(self):
-        from pyspark.ml.functions import array_to_vector
-        v = self.vectors.select(array_to_vector("features_array").alias("features"))
-        model, costs = kmeans_best_of(v, k=self.k, starts=10, seed=self.seed)
-        return model, costs
-
     @cached_property
     def centroids(self) -> Centroids:
-        model, _ = self.kmeans
-        raw = Centroids([i for i in range(len(model.clusterCenters()))],
-                        [list(map(float, c)) for c in model.clusterCenters()])
-        cid, _ = raw.nearest(F.col("features_array"))
-        mapping = spend_order(self.vectors.withColumn("raw", cid), "raw")
-        return Centroids.from_kmeans(model, mapping)
+        """Centres of the best of ten k-means starts, numbered by ascending mean spend."""
+        fit, _ = kmeans_best_of(self.vectors, k=self.k, starts=10, seed=self.seed)
+        raw, _ = Centroids(list(range(len(fit.centres))), fit.centres.tolist()).nearest(F.col("features_array"))
+        return Centroids.from_kmeans(fit, spend_order(self.vectors.withColumn("raw", raw), "raw"))
 
     @cached_property
     def kmeans_labels(self) -> DataFrame:
         """member_number, monetary, cluster (renumbered by ascending mean spend)."""
-        cid, _ = self.centroids.nearest(F.col("features_array"))
-        return self.vectors.select("member_number", "monetary", cid.alias("cluster"))
+        return self.stored_model.predict_cluster(self.imputed, ["member_number", "monetary"])
 
     @cached_property
-    def mixture(self):
-        from pyspark.ml.functions import array_to_vector
-        v = self.vectors.select(array_to_vector("features_array").alias("features"))
-        return fit_mixture(v, k=self.k, seed=self.seed)
-
-    def model(self) -> SegmentModel:
+    def mixture(self) -> Mixture:
+        """The Gaussian mixture of all members: fitted once, then found by later jobs."""
+        path = self.kept_folder(f"mixture-{self.k}-{self.seed}", lambda new: fit_mixture(
+            self.vectors, k=self.k, seed=self.seed).save(self.spark, new))
+        return Mixture.load(self.spark, path)
+
+    def fit_model(self) -> SegmentModel:
+        """Scaler, k-means centres and RFM edges, fitted to the members."""
         return SegmentModel(self.scaler, self.centroids, self.rfm_model)
 
+    @cached_property
+    def stored_model(self) -> SegmentModel:
+        """The fitted model, loaded from storage: only the first job on these inputs fits it."""
+        path = self.kept_folder(f"segment-model-{self.k}-{self.seed}", lambda new: self.fit_model().save(self.spark, new))
+        return SegmentModel.load(self.spark, path)
+
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scores of the four imputed member features with the population deviation."""
@@ -121,7 +119,9 @@ def pca_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means (k = 4), best of ten seeded starts, on the z-scored features."""
-    return ClusterStudy(spark, data_dir).kmeans_labels.select("member_number", "cluster")
+    st = ClusterStudy(spark, data_dir)
+    cluster, _ = st.centroids.nearest(F.col("features_array"))
+    return st.vectors.select("member_number", cluster.alias("cluster"))
 
 
 def kmeans_single(spark: SparkSession, data_dir: str | None, k: int = 4, seed: int = 42,
@@ -140,11 +140,8 @@ def kmeans_single(spark: SparkSession, data_dir: str | None, k: int = 4, seed: i
 
 def gaussian_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-component full-covariance mixture; most probable component per member."""
-    from pyspark.ml.functions import array_to_vector
     st = ClusterStudy(spark, data_dir)
-    model = st.mixture
-    v = st.vectors.withColumn("features", array_to_vector("features_array"))
-    return mixture_output(model, v, ["member_number"])
+    return st.mixture.label(st.vectors, "features_array", ["member_number"])
 
 
 def cluster_advice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,27 +169,22 @@ def _upload_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_new_customers(spark: SparkSession, data_dir: str,
                           model_dir: str | None = None) -> DataFrame:
-    """Label uploaded member values with the stored scaler and k-means centres."""
-    st = ClusterStudy(spark, data_dir)
-    path = model_dir or scratch_path(spark, "segment-model")
-    st.model().save(spark, path)
-    loaded = SegmentModel.load(spark, path)
-    return loaded.predict_cluster(_upload_values(spark, data_dir), ["row_id"])
+    """Label uploaded member values with the stored scaler and k-means centres.
+
+    ``model_dir`` names a model saved before; without it, the one that belongs to the members
+    of ``data_dir`` is used, and fitted only if no earlier job has stored it.
+    """
+    model = SegmentModel.load(spark, model_dir) if model_dir else ClusterStudy(spark, data_dir).stored_model
+    return model.predict_cluster(_upload_values(spark, data_dir), ["row_id"])
 
 
 def predict_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label uploaded member values with the fitted mixture: component and probabilities."""
-    from pyspark.ml.functions import array_to_vector
     st = ClusterStudy(spark, data_dir)
-    up = _upload_values(spark, data_dir)
-    vec = st.scaler.vector()
+    vec = st.stored_model.scaler.vector()
     valid = F.forall(vec, lambda x: x.isNotNull() & ~F.isnan(x))
-    rows = up.select("row_id", F.when(valid, vec).alias("features_array"))
-    ok = rows.where(F.col("features_array").isNotNull()).withColumn(
-        "features", array_to_vector("features_array"))
-    scored = mixture_output(st.mixture, ok, ["row_id"])
-    return rows.select("row_id").join(scored, "row_id", "left").select(
-        "row_id", "cluster", "probabilities")
+    rows = _upload_values(spark, data_dir).select("row_id", F.when(valid, vec).alias("features_array"))
+    return st.mixture.label(rows, "features_array", ["row_id"])
 
 
 def predict_nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +215,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, model_dir: str | None =
     """Save scaler, k-means centres, renumbering and quartile edges together; reload;
     label every member with both and report the two results side by side."""
     st = ClusterStudy(spark, data_dir)
-    saved = st.model()
+    saved = st.fit_model()
     path = model_dir or scratch_path(spark, "segment-model")
     saved.save(spark, path)
     loaded = SegmentModel.load(spark, path)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from basketlens.operators import features as feat
 from basketlens.operators.scoring import RfmModel, score_labels, tiers, value_labels
 from basketlens.operators.staging import materialize
-from basketlens.operators.store import kept_table
+from basketlens.operators.store import kept, kept_table
+from basketlens.session import scratch_path
 from basketlens.sources import tables
 
 # Labelling methods compared by the method reports, in report order.
@@ -44,6 +45,14 @@ class MemberStudy:
         """A stored table made from the inputs, shared with other jobs if they can find it."""
         return kept_table(self.spark, name, self.inputs, build) if self.inputs else materialize(build(), name)
 
+    def kept_folder(self, name: str, write: Callable[[str], None]) -> str:
+        """As ``kept``, for results that ``write(folder)`` stores by itself, such as fitted models."""
+        if self.inputs:
+            return kept(self.spark, name, self.inputs, write)
+        path = scratch_path(self.spark, name)
+        write(path)
+        return path
+
     @cached_property
     def months(self) -> DataFrame:
         """Purchases per member and month, the null member included (see ``member_months``)."""

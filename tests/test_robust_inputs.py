@@ -9,7 +9,6 @@ from basketlens.operators.clustering import kmeans_best_of
 from basketlens.operators.lines import distinct_lines
 from basketlens.operators.ward import ward_tree
 from basketlens.sources import tables
-from pyspark.ml.functions import array_to_vector
 
 
 def test_white_space_around_dates(spark):
@@ -43,6 +42,5 @@ def test_ward_merges_equal_points_first(spark):
 def test_kmeans_ignores_row_layout(spark):
     rng = np.random.default_rng(2)
     rows = spark.createDataFrame([(i, rng.normal(size=3).tolist()) for i in range(400)], "member_number long, x array<double>")
-    vectors = rows.select("member_number", array_to_vector("x").alias("features"))
-    centres = [kmeans_best_of(vectors.repartition(n), starts=2)[0].clusterCenters() for n in (1, 3, 8)]
-    assert np.allclose(centres[0], centres[1]) and np.allclose(centres[0], centres[2])
+    centres = [kmeans_best_of(rows.repartition(n), starts=2, features_col="x")[0].centres for n in (1, 3, 8)]
+    assert np.array_equal(centres[0], centres[1]) and np.array_equal(centres[0], centres[2])

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from basketlens.operators.store import kept_table
-from basketlens.plans import features, history, methods
+from basketlens.plans import clustering, features, history, methods
 from basketlens.plans.common import MemberStudy
 from basketlens.sources import tables
 from frames import diff
@@ -49,6 +49,19 @@ def duck_query_of(data_dir, sql):
     return con.execute(sql).df()
 
 
+def test_a_second_prediction_fits_nothing(spark, own_tables, small_dir, monkeypatch):
+    shutil.copy(f"{small_dir}/value_uploads.parquet", f"{own_tables}/value_uploads.parquet")
+    jobs = (clustering.predict_new_customers, clustering.predict_mixture, clustering.cluster_advice, clustering.cluster_recommendations)
+    before = [sorted(map(str, job(spark, own_tables).collect())) for job in jobs]
+
+    def fail(*_, **__):
+        raise AssertionError("a model is fitted again")
+    for name in ("kmeans_best_of", "fit_mixture", "Standardizer.fit"):
+        monkeypatch.setattr(f"basketlens.plans.clustering.{name}", fail)
+    assert len(before[0]) == len(before[1]) > 100 and len(before[2]) == 4
+    assert before == [sorted(map(str, job(spark, own_tables).collect())) for job in jobs]
+
+
 def test_a_failed_build_leaves_nothing_behind(spark, own_tables):
     inputs = [tables.table_path(own_tables, "products")]
 
