@@ -1,13 +1,16 @@
 """Quality classifier by co-training on two views of a document.
 
 One classifier reads the words of the text, the other the page: its source, language, length
-and layout.  Each labels the unlabelled documents it is sure of, and the other learns from
-them in the next round.  In the end both are calibrated on labelled documents that neither was
-fitted to, and joined into one chance that scores all documents.
+and layout.  In every round each scores all unlabelled documents and labels those it is sure of, and
+the other learns from these what its own words or properties tell, new ones included.  Tasks add
+up how often each occurs, so that what reaches the driver doesn't grow with the corpus.  In the
+end both are calibrated on labelled documents that neither was fitted to, and joined into one
+chance that scores all documents.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,12 +23,14 @@ from basketlens.llm import words
 from basketlens.llm.quality_rules import features, slab_counts
 from basketlens.session import ship_package
 
-#: Labelled and unlabelled documents that the classifiers are fitted to, at most.
-LABELLED_ROWS, UNLABELLED_ROWS = 12_000, 6_000
+#: Labelled documents that the classifiers are fitted to, at most.
+LABELLED_ROWS = 12_000
 ROUNDS, SURE, LEAST_SURE = 3, 0.97, 16
 #: A slot counts from so many documents on, if their labels are off the average by more than chance.
 LEAST_DOCUMENTS = 4
 TEXT_SLOTS, PAGE_SLOTS, STEPS = 1 << 20, 1 << 12, 24
+#: Slots whose counts travel together, and tasks whose counts are added up first.
+BLOCK_SLOTS, TASKS_AT_ONCE = 1 << 12, 256
 
 
 @dataclass
@@ -86,18 +91,37 @@ def fit_linear(rows: Rows, good: np.ndarray, slots: int, telling: np.ndarray, st
     return result
 
 
-def sure_labels(odds: np.ndarray, held: np.ndarray, good: np.ndarray) -> np.ndarray:
-    """1 or 0 for the documents beyond the scores from which on a share of ``SURE`` of the held-out
-    documents is good, or bad; NaN for all others.  A view that is blind to some faults never
-    gets that sure of good documents, and then calls none good."""
-    labels = np.full(len(odds), np.nan)
-    for label, side in ((1.0, odds), (0.0, -odds)):
-        order = held[np.argsort(-side[held], kind="stable")]
+def sure_bounds(odds: np.ndarray, good: np.ndarray) -> tuple[float, float]:
+    """The scores up to which, and from which on, a share of ``SURE`` of these documents is bad,
+    or good.  A view that is blind to some faults never gets that sure of good documents, and
+    then calls none good."""
+    bounds = []
+    for label, side in ((0.0, -odds), (1.0, odds)):
+        order = np.argsort(-side, kind="stable")
         right = np.cumsum(good[order] == label) / np.arange(1, len(order) + 1)
-        enough = np.flatnonzero((right >= SURE) & (np.arange(1, len(order) + 1) >= LEAST_SURE))
-        if len(enough):
-            labels[side >= side[order[enough[-1]]]] = label
-    return labels
+        tied = np.append(side[order[1:]] == side[order[:-1]], False)[:len(order)]  # equal scores are sure together or not at all
+        enough = np.flatnonzero((right >= SURE) & (np.arange(1, len(order) + 1) >= LEAST_SURE) & ~tied)
+        bounds.append(odds[order[enough[-1]]] if len(enough) else np.inf if label else -np.inf)
+    return bounds[0], bounds[1]
+
+
+def taught_weights(counts: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """What the other view's sure labels tell about each slot, as log-odds towards good.
+
+    ``counts`` holds the documents with each slot: all, those surely bad and those surely good;
+    ``documents`` the same for the whole corpus.  Only slots count whose share of sure documents
+    is off the average by more than chance.
+    """
+    weights, everywhere = np.zeros(counts.shape[1] + 1), counts[0]
+    enough = everywhere >= LEAST_DOCUMENTS
+    deviations = np.sqrt(2 * np.log(max(2, enough.sum())))
+    for sign, own, total in ((-1, counts[1], documents[1]), (1, counts[2], documents[2])):
+        share = total / max(1, documents[0])
+        if 0 < share < 1:
+            told = enough & (own - share * everywhere >= deviations * np.sqrt(everywhere * share * (1 - share)))
+            ratio = (own + share) / (everywhere - own + 1 - share) * (1 - share) / share
+            weights[:-1][told] += sign * np.log(ratio[told])
+    return weights
 
 
 def fit_dense(inputs: np.ndarray, good: np.ndarray, passes: int = 30) -> np.ndarray:
@@ -113,21 +137,42 @@ def fit_dense(inputs: np.ndarray, good: np.ndarray, passes: int = 30) -> np.ndar
 
 @dataclass
 class CoTrained:
-    """Both views' weights, the layout's bin edges, and the weights that join the views."""
+    """Of each view (text, page): the weights fitted to given labels, those taught by the other
+    view, and how to join the two; the layout's bin edges; and how to join the views."""
 
-    text: np.ndarray
-    page: np.ndarray
-    edges: list[np.ndarray]
+    fitted: list[np.ndarray]
+    taught: list[np.ndarray]
     calibration: list[np.ndarray]
+    edges: list[np.ndarray]
     joint: np.ndarray
-
-    def chances(self, text_rows: Rows, layout: np.ndarray, named: np.ndarray) -> np.ndarray:
+    bounds: list[tuple[float, float]]
+
+    def views(self, text: Rows, layout: np.ndarray, named: np.ndarray) -> list[Rows]:
+        return [text, page_rows(layout, named, self.edges)]
+
+    def inputs(self, view: int, rows: Rows) -> np.ndarray:
+        return np.column_stack([np.clip(rows.sums(w[view]) + w[view][-1], -20, 20) for w in (self.fitted, self.taught)])
+
+    def odds(self, view: int, rows: Rows) -> np.ndarray:
+        return self.inputs(view, rows) @ self.calibration[view][:2] + self.calibration[view][2]
+
+    def calibrate(self, held: list[Rows], good: np.ndarray) -> None:
+        """Fit to held-out documents how far each view is to be trusted, and when it is sure."""
+        for view, rows in enumerate(held):
+            inputs = self.inputs(view, rows)
+            weights = fit_dense(inputs, good)
+            if weights[1] <= 0:  # nothing of use was taught
+                weights = np.insert(fit_dense(inputs[:, :1], good), 1, 0.0)
+            self.calibration[view] = weights
+            self.bounds[view] = sure_bounds(self.odds(view, rows), good)
+        odds = np.column_stack([self.odds(view, rows) for view, rows in enumerate(held)])
+        self.joint = fit_dense(np.column_stack([odds, odds.min(axis=1)]), good)
+
+    def chances(self, text: Rows, layout: np.ndarray, named: np.ndarray) -> np.ndarray:
         """Chance to be good by text, by page, and by both."""
-        odds = [np.clip(text_rows.sums(self.text) + self.text[-1], -20, 20),
-                np.clip(page_rows(layout, named, self.edges).sums(self.page) + self.page[-1], -20, 20)]
-        calibrated = [w[0] * o + w[1] for w, o in zip(self.calibration, odds, strict=True)]
-        both = np.column_stack([*calibrated, np.minimum(*calibrated), np.ones(len(odds[0]))]) @ self.joint
-        return 1 / (1 + np.exp(-np.clip(np.stack([*calibrated, both], axis=1), -30, 30)))
+        odds = [self.odds(view, rows) for view, rows in enumerate(self.views(text, layout, named))]
+        both = np.column_stack([*odds, np.minimum(*odds), np.ones(len(odds[0]))]) @ self.joint
+        return 1 / (1 + np.exp(-np.clip(np.stack([*odds, both], axis=1), -30, 30)))
 
 
 def page_rows(layout: np.ndarray, named: np.ndarray, edges: list[np.ndarray]) -> Rows:
@@ -150,32 +195,56 @@ def view_columns(batch: pa.RecordBatch) -> tuple[Rows, np.ndarray]:
     return Rows(np.concatenate(slots), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])), np.concatenate(layout)
 
 
-def co_train(text: Rows, layout: np.ndarray, named: np.ndarray, good: np.ndarray) -> CoTrained:
-    """Fit both views; ``good`` is 1, 0 or NaN for unlabelled documents."""
+def fit_views(text: Rows, layout: np.ndarray, named: np.ndarray, good: np.ndarray) -> tuple[CoTrained, list[Rows], np.ndarray]:
+    """Both views fitted to three quarters of the labelled documents; the last quarter and its labels."""
     edges = [np.unique(np.quantile(column, np.linspace(0, 1, STEPS)[1:-1])) for column in layout.T]
-    views, slots = [text, page_rows(layout, named, edges)], [TEXT_SLOTS, PAGE_SLOTS]
-    labelled = np.flatnonzero(~np.isnan(good))
-    held, fitted = labelled[::4], np.delete(labelled, np.s_[::4])
-    believed = [np.where(np.isin(np.arange(len(good)), fitted), good, np.nan) for _ in views]
-    open_rows = np.isnan(good)
-    # By given labels alone: one view's guesses, nearly all of them bad, would hide what the other's rare words tell.
-    telling = [telling_slots(view.take(fitted), good[fitted], size) for view, size in zip(views, slots, strict=True)]
-    for round_ in range(ROUNDS):
-        weights, calibration, sure = [], [], []
-        for view, size, told, belief in zip(views, slots, telling, believed, strict=True):
-            known = np.flatnonzero(~np.isnan(belief))
-            weights.append(fit_linear(view.take(known), belief[known], size, told))
-            odds = np.clip(view.sums(weights[-1]) + weights[-1][-1], -20, 20)
-            calibration.append(fit_dense(odds[held, None], good[held]))
-            sure.append(sure_labels(odds, held, good))
-        if round_ < ROUNDS - 1:
-            for belief, other in zip(believed, reversed(sure), strict=True):
-                belief[open_rows] = other[open_rows]
-    model = CoTrained(*weights, edges, calibration, np.array([0.5, 0.5, 0.0, 0.0]))
-    chance = model.chances(views[0].take(held), layout[held], named[held])[:, :2]
-    odds = np.log(np.clip(chance, 1e-9, 1) / np.clip(1 - chance, 1e-9, 1))
-    model.joint = fit_dense(np.column_stack([odds, odds.min(axis=1)]), good[held])
-    return model
+    held, slots = np.arange(len(good))[::4], (TEXT_SLOTS, PAGE_SLOTS)
+    fitted = np.delete(np.arange(len(good)), np.s_[::4])
+    views = [text, page_rows(layout, named, edges)]
+    weights = []
+    for view, size in zip(views, slots, strict=True):
+        rows = view.take(fitted)
+        weights.append(fit_linear(rows, good[fitted], size, telling_slots(rows, good[fitted], size)))
+    model = CoTrained(weights, [np.zeros(size + 1) for size in slots], [np.zeros(3)] * 2, edges, np.zeros(4), [(-np.inf, np.inf)] * 2)
+    return model, [view.take(held) for view in views], good[held]
+
+
+def _added_up(parts: pa.Table) -> pa.Table:
+    counts = sum(np.frombuffer(zlib.decompress(part.as_py()), np.int64) for part in parts["counts"])
+    return pa.table({"view": parts["view"][:1], "block": parts["block"][:1], "counts": pa.array([zlib.compress(counts.tobytes(), 1)])})
+
+
+def sure_counts(docs: DataFrame, model: CoTrained) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each view: documents with each of its slots, and documents altogether, as all, surely
+    bad and surely good ones by the other view."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    sizes = (TEXT_SLOTS, PAGE_SLOTS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, task = [np.zeros((3, size + BLOCK_SLOTS), np.int64) for size in sizes], 0
+        for batch in batches:
+            text, layout = view_columns(batch)
+            task = batch["task"][0].as_py() if batch.num_rows else task
+            views = shared.value.views(text, layout, _named(batch))
+            for view, rows in enumerate(views):
+                odds, (bad, good) = shared.value.odds(1 - view, views[1 - view]), shared.value.bounds[1 - view]
+                for row, picked in enumerate((np.ones(len(odds), bool), odds <= bad, odds >= good)):
+                    counts[view][row, :sizes[view]] += np.bincount(rows.take(np.flatnonzero(picked)).slots, minlength=sizes[view])
+                    counts[view][row, sizes[view]] += picked.sum()  # the first place after the slots counts documents
+        packed = [(view, at // BLOCK_SLOTS, task // TASKS_AT_ONCE, zlib.compress(of[:, at:at + BLOCK_SLOTS].tobytes(), 1))
+                  for view, of in enumerate(counts) for at in range(0, of.shape[1], BLOCK_SLOTS)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*packed, strict=True)], ["view", "block", "tasks", "counts"])
+
+    kind = "view long, block long, counts binary"
+    sums = (docs.withColumn("task", F.spark_partition_id()).mapInArrow(count, "view long, block long, tasks long, counts binary")
+            .groupBy("view", "block", "tasks").applyInArrow(_added_up, kind).groupBy("view", "block").applyInArrow(_added_up, kind)
+            .orderBy("view", "block").collect())
+    found = []
+    for view, size in enumerate(sizes):
+        blocks = [np.frombuffer(zlib.decompress(r["counts"]), np.int64).reshape(3, -1) for r in sums if r["view"] == view]
+        counts = np.concatenate(blocks, axis=1) if blocks else np.zeros((3, size + 1), np.int64)
+        found.append((counts[:, :size], counts[:, size]))
+    return found
 
 
 def _selected(docs: DataFrame, id_column: str, text_column: str, page_columns: list[str]) -> DataFrame:
@@ -187,14 +256,12 @@ def _named(batch: pa.RecordBatch) -> np.ndarray:
     return batch["named"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS,
-                   unlabelled_rows: int = UNLABELLED_ROWS) -> CoTrained | None:
-    """Co-train on bounded samples of ``doc_id, text, named`` rows; None unless both classes have labels."""
+def fit_classifier(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> CoTrained | None:
+    """Co-train on ``doc_id, text, named`` rows: at most ``labelled_rows`` of the labelled ones and
+    all others.  None unless both classes have labels."""
     good = labels.dropna().groupBy("doc_id").agg(F.min("good").cast("double").alias("good"))
-    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows)
-    others = (docs.select("doc_id").distinct().join(good, "doc_id", "left_anti")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(unlabelled_rows).withColumn("good", F.lit(None).cast("double")))
-    sample = docs.join(F.broadcast(chosen.unionByName(others)), "doc_id")
+    chosen = F.broadcast(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows))
+    sample = docs.join(chosen, "doc_id")
 
     def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,22 +274,28 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABE
     kind = docs.schema["doc_id"].dataType.simpleString()
     table = sample.mapInArrow(views, f"doc_id {kind}, good double, named array<long>, slots array<int>, layout array<double>").toArrow()
     good_of = table["good"].to_numpy()
-    if len(set(good_of[~np.isnan(good_of)])) < 2:
+    if len(set(good_of)) < 2:
         return None
     order = np.argsort(table["doc_id"].to_numpy(), kind="stable")  # the fit doesn't depend on the order of tasks
     table = table.take(pa.array(order)).combine_chunks()
     slots = table["slots"].combine_chunks()
     text = Rows(slots.flatten().to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(slots.value_lengths().to_numpy())]))
     wide = [table[c].combine_chunks().flatten().to_numpy().reshape(len(table), -1) for c in ("layout", "named")]
-    return co_train(text, *wide, table["good"].to_numpy())
+    model, held, good_of_held = fit_views(text, *wide, table["good"].to_numpy())
+    model.calibrate(held, good_of_held)
+    others = docs.join(chosen, "doc_id", "left_anti")
+    for _ in range(ROUNDS - 1):
+        model.taught = [taught_weights(*counts) for counts in sure_counts(others, model)]
+        model.calibrate(held, good_of_held)
+    return model
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      page_columns: tuple[str, ...] = ("source", "lang"), least_chance: float = 0.5) -> DataFrame:
     """``doc_id, text_chance, page_chance, good_chance, kept`` for every document.
 
-    ``labels`` has ``doc_id, good``; the fit uses at most ``LABELLED_ROWS`` of them and
-    ``UNLABELLED_ROWS`` other documents.  Whole texts are scored.  Only documents
+    ``labels`` has ``doc_id, good``; the fit uses at most ``LABELLED_ROWS`` of them and all
+    other documents as unlabelled ones.  Whole texts are scored.  Only documents
     with less than ``least_chance`` to be good are turned away.  Null texts count as empty,
     null properties as a value of their own; repeated rows are scored each.  Unless there are
     labels of both classes, the chances are null and everything is kept.

@@ -1,4 +1,8 @@
-from basketlens.llm.cotraining import classify_quality, training_labels
+import random
+
+import numpy as np
+from basketlens.llm import words
+from basketlens.llm.cotraining import TEXT_SLOTS, _selected, classify_quality, fit_classifier, training_labels
 from pyspark.sql import functions as F
 
 
@@ -17,6 +21,23 @@ def test_held_out_documents(spark, data_root):
     assert all(share < 0.5 for _, share in kept.collect())
 
 
+def test_a_word_of_unlabelled_documents_alone_is_learnt(spark):
+    """Made-up pages: the page view knows the bad source, whose unlabelled texts share a word that no labelled text has."""
+    draw = random.Random(3)
+    common = [f"word{i}" for i in range(300)]
+    rows = []
+    for i in range(4000):
+        bad, labelled = draw.random() < 0.25, i < 1500
+        text = draw.choices(common, k=40) + (["nasty"] if bad and draw.random() < 0.5 else [])
+        text += ["zorgle"] if bad and not labelled and draw.random() < 0.5 else []
+        rows.append((i, " ".join(text), "spam" if bad else draw.choice("abc"), "en", int(not bad)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, good int").repartition(5)
+    model = fit_classifier(_selected(docs, "doc_id", "text", ["source", "lang"]), docs.where("doc_id < 1500").select("doc_id", "good"))
+    slot = {word: int(words.hashes_of(word)[0] % np.uint64(TEXT_SLOTS)) for word in ("zorgle", "word7")}
+    assert model.fitted[0][slot["zorgle"]] == 0 and model.taught[0][slot["zorgle"]] < -1
+    assert model.taught[0][slot["word7"]] == 0 and model.calibration[0][1] >= 0
+
+
 def test_odd_rows(spark):
     rows = [(i, None if i % 7 == 0 else "good text here " * (i % 5) if i % 2 else "BAD!! ### " * (i % 5), None if i % 3 else "s", "en", 1.0) for i in range(60)]
     docs = spark.createDataFrame(rows + rows[:2], "doc_id long, text string, source string, lang string, good double")
