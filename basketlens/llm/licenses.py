@@ -1,12 +1,14 @@
 """Finding licence notices in texts: an exact set-similarity join with notice templates.
 
-For each template a text is cut into overlapping blocks of twice the template's length, across
-line breaks, so that every notice lies whole in one of them.  A block matches if it holds the
-words that name the licence and at least a given share of the template's distinct words.
-Words are ordered by how often the corpus uses them.  A block that matches must hold one of
-the template's rarest few (the prefix filter), so all others are passed over unseen; blocks
-with too few words, or too few after the first shared one, go next (length and positional
-filters); what remains is compared in full.  No match is lost.
+A notice is a window of a quarter more words than its template, line breaks or not, that holds
+the words which name the licence, none that name another one, and at least a given share of
+the template's distinct words; short templates also want their words in order.
+
+To find all of them, a text is cut into overlapping blocks of two windows, so that every window
+lies whole in one.  Words are ordered by how often the corpus uses them.  A block with a notice
+must hold one of the template's rarest few (the prefix filter), so all others are passed over
+unseen; blocks with too few words, or too few after the first shared one, go next (length and
+positional filters); the windows of what remains are compared in full.  No match is lost.
 """
 
 from __future__ import annotations
@@ -38,13 +40,28 @@ TEMPLATES = [
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
     ("mpl", "Licensed under the Mozilla Public License, Version 2.0"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("lgpl", "GNU Lesser General Public License"),
+    ("agpl", "GNU Affero General Public License"),
+    ("boost", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+              "software and accompanying documentation covered by this license"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
 ]
 #: Words that tell a licence from others with much the same notice; a match holds those that its template has.
-NAMES = {"apache": "apache", "gpl": "gnu", "mit": "mit", "mpl": "mozilla", "cc-by": "creative commons",
-         "cc-by-sa": "sa", "cc-by-nc": "nc", "cc-by-nd": "nd"}
+NAMES = {"apache": "apache", "gpl": "gnu", "lgpl": "lesser", "agpl": "affero", "mit": "mit", "boost": "organization",
+         "mpl": "mozilla", "cc-by": "creative commons", "cc-by-sa": "sa sharealike", "cc-by-nc": "nc noncommercial",
+         "cc-by-nd": "nd noderivatives", "cc-by-nc-sa": "noncommercial sharealike", "cc-by-nc-nd": "noncommercial noderivatives"}
+#: Words that show that a notice like the template's is another licence's.
+RIVALS = {"gpl": "lesser affero", "mit": "organization", "cc-by": "sharealike noncommercial noderivatives",
+          "cc-by-sa": "nc noncommercial", "cc-by-nc": "sa nd sharealike noderivatives", "cc-by-nd": "nc noncommercial"}
+#: Templates with fewer words match only where their words stand in order.
+ORDERED_BELOW = 10
 _FOUND = "array<struct<label:string,start:long,words:long,score:double,phrase:boolean>>"
 
 
@@ -69,15 +86,29 @@ def word_counts(texts: DataFrame, wanted: np.ndarray) -> np.ndarray:
     return result
 
 
+def words_in_order(template: list[int], window: list[int]) -> int:
+    """The most words of the template that the window holds in the template's order."""
+    best = [0] * (len(window) + 1)
+    for word in template:
+        before = best
+        best = [0]
+        for at, other in enumerate(window):
+            best.append(before[at] + 1 if other == word else max(best[at], before[at + 1]))
+    return best[-1]
+
+
 class Templates:
     """Templates as sets of ranks in the global order, rarest first."""
 
-    def __init__(self, templates: list[tuple[str, str]], names: dict[str, str], share: float) -> None:
+    def __init__(self, templates: list[tuple[str, str]], names: dict[str, str], rivals: dict[str, str], share: float) -> None:
         self.labels = [label for label, _ in templates]
         self.sets = [np.unique(words.hashes_of(text, words.NOT_ALPHANUMERIC)) for _, text in templates]
         self.vocabulary = np.unique(np.concatenate(self.sets))
         self.needed = [math.ceil(share * len(s) - 1e-9) for s in self.sets]
-        self.lengths = [len(words.hashes_of(text, words.NOT_ALPHANUMERIC)) for _, text in templates]
+        self.texts = [words.hashes_of(text, words.NOT_ALPHANUMERIC) for _, text in templates]
+        self.windows = [len(text) + len(text) // 4 for text in self.texts]
+        self.rivals = [np.unique(words.hashes_of(rivals.get(label, ""), words.NOT_ALPHANUMERIC)) for label in self.labels]
+        self.share = share
         self.names = [np.intersect1d(s, words.hashes_of(names.get(label, ""), words.NOT_ALPHANUMERIC))
                       for label, s in zip(self.labels, self.sets, strict=True)]
 
@@ -98,17 +129,41 @@ class Templates:
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[at] == hashes, self.rank[at], len(self.vocabulary))
 
-    def share_in(self, number: int, block: np.ndarray, size: int) -> float:
-        """Share of a template's words that a block of ``size`` words with these ranks holds; 0 if it doesn't match."""
+    def may_match(self, number: int, block: np.ndarray, size: int) -> bool:
+        """Whether a block of ``size`` words with these ranks holds enough of a template's words."""
         ranks, needed = self.ranks[number], self.needed[number]
         if size < needed or not np.isin(self.name_ranks[number], block).all():
-            return 0.0
+            return False
         first = np.isin(ranks, block).argmax()
         after = len(block) - np.searchsorted(block, ranks[first])
-        if min(len(ranks) - first, after) < needed:
-            return 0.0
-        shared = len(np.intersect1d(ranks, block, assume_unique=True))
-        return shared / len(ranks) if shared >= needed else 0.0
+        return min(len(ranks) - first, after) >= needed and len(np.intersect1d(ranks, block, assume_unique=True)) >= needed
+
+    def best_window(self, number: int, block: np.ndarray) -> tuple[int, float]:
+        """First word and share of the template's words of the block's best notice; share 0 if it has none."""
+        own, text, width = self.sets[number], self.texts[number], min(self.windows[number], len(block))
+        sought = np.concatenate([own, self.rivals[number]])
+        seen = np.zeros((len(block) + 1, len(sought)), np.int64)
+        np.cumsum(block[:, None] == sought, axis=0, out=seen[1:])
+        inside = seen[width:] > seen[:-width]
+        held = inside[:, :len(own)].sum(axis=1)
+        fits = (held >= self.needed[number]) & inside[:, np.searchsorted(own, self.names[number])].all(axis=1) & ~inside[:, len(own):].any(axis=1)
+        shares = np.where(fits, held / len(own), 0.0)
+        if len(text) < ORDERED_BELOW:
+            for start in np.flatnonzero(fits).tolist():
+                ordered = self._ordered_share(number, block[start:start + width].tolist())
+                shares[start] = ordered if ordered >= self.share - 1e-9 else 0.0
+        best = int(shares.argmax())
+        return best, float(shares[best])
+
+    def _ordered_share(self, number: int, window: list[int]) -> float:
+        """Share of the template's words that stand in order round the word that names the licence."""
+        text = self.texts[number].tolist()
+        if not len(self.names[number]):
+            return words_in_order(text, window) / len(text)
+        name = int(self.names[number][0])
+        cut = text.index(name)
+        return max(words_in_order(text[:cut], window[:at]) + 1 + words_in_order(text[cut + 1:], window[at + 1:])
+                   for at, word in enumerate(window) if word == name) / len(text)
 
 
 def _blocks(hits: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
@@ -124,8 +179,8 @@ def _blocks(hits: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tupl
 
 def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     templates: list[tuple[str, str]] = TEMPLATES, phrases: dict[str, str] = PHRASES,
-                    names: dict[str, str] = NAMES, share: float = 0.8) -> DataFrame:
-    """``doc_id, n_words, found``: every licence phrase and every block that matches a template.
+                    names: dict[str, str] = NAMES, rivals: dict[str, str] = RIVALS, share: float = 0.8) -> DataFrame:
+    """``doc_id, n_words, found``: every licence phrase, and the best notice of every block of text.
 
     ``found`` has ``label, start, words, score, phrase``: first word (from 0), length, share of
     the template's words (1 for a phrase), and whether it is a phrase.  Words are runs of
@@ -133,7 +188,7 @@ def license_notices(docs: DataFrame, id_column: str = "doc_id", text_column: str
     words and nothing found; repeated rows are reported each; other columns are ignored.
     """
     ship_package(docs.sparkSession)
-    known = Templates(templates, names, share)
+    known = Templates(templates, names, rivals, share)
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     known.order_by(word_counts(texts.select("text"), known.vocabulary))
     sought = [(words.hashes_of(phrase, words.NOT_ALPHANUMERIC), label) for phrase, label in phrases.items()]
@@ -175,12 +230,13 @@ def _scan_slab(slab: words.Words, documents: int, known: Templates, sought: list
 
     ranks = known.ranks_of(slab.hashes)
     hits = np.flatnonzero(known.is_prefix.any(axis=0)[ranks])
-    for number, (label, length) in enumerate(zip(known.labels, known.lengths, strict=True)):
+    for number, (label, length) in enumerate(zip(known.labels, known.windows, strict=True)):
         for at, start, end in _blocks(hits[known.is_prefix[number][ranks[hits]]], slab.offsets, length):
             block = np.unique(ranks[start:end])
-            score = known.share_in(number, block[block < len(known.vocabulary)], end - start)
-            if score:
-                add(at, start, end - start, label, score, False)
+            if known.may_match(number, block[block < len(known.vocabulary)], end - start):
+                first, score = known.best_window(number, slab.hashes[start:end])
+                if score:
+                    add(at, start + first, min(length, end - start), label, score, False)
     return found
 
 
