@@ -58,3 +58,22 @@ def kept(spark: SparkSession, name: str, inputs: list[str], write: Callable[[str
 def kept_table(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
     """The stored table ``name`` for these input files, built only if no earlier job has."""
     return spark.read.parquet(kept(spark, name, inputs, lambda path: build().write.parquet(path)))
+
+
+def latest_version(spark: SparkSession, home: str) -> tuple[int, DataFrame | None]:
+    """Number and rows of the newest version of a table kept by ``add_version``; 0 and None before the first."""
+    versions = read_if_stored(spark, f"{home}/versions")
+    newest = None if versions is None else versions.agg(F.max(F.struct("number", "folder"))).first()[0]
+    return (newest["number"], spark.read.parquet(f"{home}/{newest['folder']}")) if newest else (0, None)
+
+
+def add_version(spark: SparkSession, home: str, number: int, table: DataFrame) -> DataFrame:
+    """Store ``table`` as version ``number`` and return it as stored.
+
+    It is announced once it is complete: readers, and a job that is run again after a
+    failure, find the version before it until then.  One job at a time may write.
+    """
+    folder = uuid.uuid4().hex
+    table.write.parquet(f"{home}/{folder}")
+    spark.createDataFrame([(number, folder)], "number long, folder string").coalesce(1).write.mode("append").parquet(f"{home}/versions")
+    return spark.read.parquet(f"{home}/{folder}")
