@@ -9,21 +9,40 @@ different ones apart.  All of it is column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+EMAIL = r"(?<![\p{L}\p{M}\p{N}_.%+-])[\p{L}\p{M}\p{N}_.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 SECRET = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,128}+(?![0-9A-Za-z])"
+#: Keys that open with the mark of the service that issues them.
+ACCESS_KEY = r"(?<![0-9A-Za-z_-])(?:A[KS]IA[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{36}|[sp]k[-_][0-9A-Za-z_-]{20,200}+)(?![0-9A-Za-z_-])"
+ACCESS_KEY_MARK = r"^(?:A[KS]IA|gh[a-z]_|[sp]k[-_](?:live_|test_|proj-)?)"
+#: In one run or in groups of four; groups after the first hold a digit, so that no word is drawn in.
+IBAN = (r"(?<![0-9A-Za-z])[A-Z]{2}\d{2} ?[0-9A-Z]{4}(?: ?(?=[A-Z]{0,3}\d)[0-9A-Z]{4}){1,6}(?: ?(?=[A-Z]{0,2}\d)[0-9A-Z]{1,3})?"
+        r"(?![0-9A-Za-z])")
+#: All eight groups, or fewer round a double colon.
+LONG_ADDRESS = (r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+                r"|(?=[A-Fa-f:]*\d)(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])")
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
 DATE = r"(?<!\d)(?:\d{4}[-/.]\d{2}[-/.]\d{2}|\d{2}[-/.]\d{2}[-/.]\d{4})(?!\d)"
-#: Grouped 3-3-4, or with a country code in any grouping.
+#: Grouped 3-3-4, with a country code in any grouping, or with an area code that starts with 0 and 9 digits or more.
 PHONE = (r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-         r"|(?<![\w+])\+\d(?:[ .()/-]{0,2}\d){7,14}(?!\d)")
+         r"|(?<![\w+])\+\d(?:[ .()/-]{0,2}\d){7,14}(?!\d)"
+         r"|(?<![\w.,/+-])(?<!\d[ -])(?=\(?0[1-9](?:[ ()/-]{0,2}\d){7,10}(?!\d))(?:\(0\d{1,5}\) ?|0\d{1,5}[ /-])\d{2,8}(?:[ -]\d{2,8}){0,2}(?!\d)")
 PERSON_NUMBER = r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)"
 #: One run of digits or the usual groups, from every number on, since any number may stand next to a card's.
 CARD = r"(?<!\d)(?=(\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d))"
 CARD_IN_ANY_GROUPS = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-ANY = "|".join([EMAIL, SECRET, ADDRESS, DATE, PHONE, PERSON_NUMBER])
+#: Numbers side by side, among which cards are looked for.
+NUMBERS = r"\d(?:[ -]?\d){12,}+"
+ANY = "|".join([EMAIL, SECRET, ACCESS_KEY, IBAN, LONG_ADDRESS, ADDRESS, DATE, PHONE, PERSON_NUMBER])
+
+#: First letter and size of the alphabets, beside a-z, whose letters are moved: Latin with accents (twice),
+#: Greek, Cyrillic (twice), Hebrew, Arabic, Hindi, Hiragana, Katakana, Chinese, Korean.
+ALPHABETS = [(0xE0, 23), (0xF8, 8), (0x3B1, 25), (0x430, 32), (0x450, 16), (0x5D0, 27), (0x620, 43), (0x904, 54),
+             (0x3041, 86), (0x30A1, 90), (0x4E00, 20992), (0xAC00, 11172)]
 
 #: Dates from 1800 to 2199 form the days below this product; others are left as they are.
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)
@@ -36,26 +55,37 @@ def _digest(key: str, step: Column, half: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), step.cast("string"), half.cast("string")), 256)
 
 
-def _shift(text: Column, digest: Column) -> Column:
+def _shift(text: Column, digest: Column, letters: str) -> Column:
     """Each letter and digit moved round its own alphabet by the digest's next byte."""
     def moved(char: Column, place: Column) -> Column:
         by = F.conv(F.substring(digest, F.pmod(place, F.lit(32)) * 2 + 1, F.lit(2)), 16, 10).cast("int")
+        code = F.ascii(char)
 
         def turn(first: int, size: int) -> Column:
-            return F.chr(F.pmod(F.ascii(char) - first + by, F.lit(size)) + first)
-        return (F.when(char.between("0", "9"), turn(48, 10)).when(char.between("a", "z"), turn(97, 26))
-                .when(char.between("A", "Z"), turn(65, 26)).otherwise(char))
+            return F.pmod(code - first + by, F.lit(size)) + first
+        if letters == "hexadecimal":
+            return F.when(char.rlike("[0-9a-f]"), F.lower(F.hex(F.pmod(F.conv(char, 16, 10).cast("int") + by, F.lit(16))))).otherwise(char)
+        result = (F.when(char.between("0", "9"), F.chr(turn(48, 10))).when(char.between("a", "z"), F.chr(turn(97, 26)))
+                  .when(char.between("A", "Z"), F.chr(turn(65, 26))))
+        for first, size in ALPHABETS if letters == "any" else []:
+            result = result.when(code.between(first, first + size - 1), F.decode(F.unhex(F.lpad(F.hex(turn(first, size)), 4, "0")), "UTF-16BE"))
+        return result.otherwise(char)
     return F.array_join(F.transform(F.split(text, ""), moved), "")
 
 
-def permute_text(text: Column, key: str) -> Column:
-    """A keyed permutation of the texts that have letters, digits and other signs in the same places."""
+def permute_text(text: Column, key: str, letters: str = "basic") -> Column:
+    """A keyed permutation of the texts that have letters, digits and other signs in the same places.
+
+    ``letters`` are ``basic`` (a-z in both cases), ``any`` (those of ``ALPHABETS`` too) or
+    ``hexadecimal`` (0-9a-f count as digits, and nothing else changes).
+    """
     half = (F.length(text) / 2).cast("int")
     start = F.struct(F.substring(text, F.lit(1), half).alias("a"), F.substring(text, half + 1, F.length(text)).alias("b"))
 
     def step(state: Column, number: Column) -> Column:
-        return F.when(number % 2 == 0, F.struct(_shift(state["a"], _digest(key, number, state["b"])).alias("a"), state["b"].alias("b"))
-                      ).otherwise(F.struct(state["a"].alias("a"), _shift(state["b"], _digest(key, number, state["a"])).alias("b")))
+        def shifted(part: str, other: str) -> Column:
+            return _shift(state[part], _digest(key, number, state[other]), letters).alias(part)
+        return F.when(number % 2 == 0, F.struct(shifted("a", "b"), state["b"].alias("b"))).otherwise(F.struct(state["a"].alias("a"), shifted("b", "a")))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda state: F.concat(state["a"], state["b"]))
 
 
@@ -92,14 +122,41 @@ def _card(found: Column, key: str) -> Column:
     return _digits_into(found, candidates[0])
 
 
+def _replaced(text: Column, pattern: Column, new: Callable[[Column], Column], between: Callable[[Column], Column]) -> Column:
+    """``text`` with ``new`` of every match of the pattern and ``between`` of what lies between them, in one pass."""
+    matches = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), new)
+    others = F.transform(F.split(text, pattern, -1), between)
+    return F.array_join(F.flatten(F.zip_with(others, matches, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+
+
+def _without_readings(numbers: Column, pattern: str, group: int, key: str, between: Callable[[Column], Column]) -> Column:
+    """``numbers`` with pseudonyms for all readings of the pattern that have a right check digit."""
+    cards = F.filter(F.array_distinct(F.regexp_extract_all(numbers, F.lit(pattern), F.lit(group))),
+                     lambda found: F.call_function("luhn_check", F.regexp_replace(found, "[ -]", "")))
+    # The pattern of exactly these cards is built once, then used.
+    known = F.transform(F.array(F.array_join(cards, "|")), lambda these: F.when(these == "", F.lit("(?!)")).otherwise(
+        F.concat(F.lit(r"(?<!\d)(?:"), these, F.lit(r")(?!\d)"))))
+    return F.transform(known, lambda these: _replaced(numbers, these, lambda card: _card(card, key), between))[0]
+
+
 def _without_cards(text: Column, key: str) -> Column:
     """``text`` with pseudonyms for all card numbers, whatever numbers stand next to them."""
-    readings = F.concat(F.regexp_extract_all(text, F.lit(CARD), F.lit(1)), F.regexp_extract_all(text, F.lit(CARD_IN_ANY_GROUPS), F.lit(0)))
-    cards = F.filter(F.array_distinct(readings), lambda found: F.call_function("luhn_check", F.regexp_replace(found, "[ -]", "")))
-    # A reading that overlaps a card replaced before it is no longer found.
-    replaced = F.aggregate(cards, text, lambda so_far, card: F.regexp_replace(
-        so_far, F.concat(F.lit(r"(?<!\d)"), card, F.lit(r"(?!\d)")), _card(card, key)))
-    return F.when(text.rlike(CARD_IN_ANY_GROUPS), replaced).otherwise(text)
+    def in_any_groups(numbers: Column) -> Column:
+        return _without_readings(numbers, CARD_IN_ANY_GROUPS, 0, key, lambda other: other)
+    replaced = _replaced(text, F.lit(NUMBERS), lambda numbers: _without_readings(numbers, CARD, 1, key, in_any_groups), lambda other: other)
+    return F.when(text.rlike(NUMBERS), replaced).otherwise(text)
+
+
+def _iban(found: Column, key: str) -> Column:
+    """An account number of the same country and form with right check digits; the text itself if its own are wrong."""
+    def remainder(account: Column, opening: Column) -> Column:
+        return F.aggregate(F.split(F.concat(account, opening), ""), F.lit(0), lambda so_far, char: F.when(
+            char.between("0", "9"), (so_far * 10 + F.ascii(char) - 48) % 97).otherwise((so_far * 100 + F.ascii(char) - 55) % 97))
+    plain = F.regexp_replace(found, " ", "")
+    country, rest = F.substring(plain, 1, 2), F.substring(found, F.lit(5), F.length(found))
+    spelled = F.transform(F.array(permute_text(rest, key)), lambda new: F.concat(
+        country, F.lpad((98 - remainder(F.regexp_replace(new, " ", ""), F.concat(country, F.lit("00")))).cast("string"), 2, "0"), new))
+    return F.when(remainder(F.substring(plain, F.lit(5), F.length(plain)), F.substring(plain, 1, 4)) == 1, spelled[0]).otherwise(found)
 
 
 def _address(found: Column, key: str) -> Column:
@@ -129,8 +186,11 @@ def pseudonym(found: Column, key: str) -> Column:
 
     domain_end = F.regexp_extract(found, r"\.[^.]*$", 0)
     before_end = F.substring(found, F.lit(1), F.length(found) - F.length(domain_end))
-    return (F.when(found.contains("@"), F.concat(permute_text(F.lower(before_end), key), domain_end))
+    return (F.when(found.contains("@"), F.concat(permute_text(F.lower(before_end), key, "any"), domain_end))
             .when(whole(SECRET), permute_text(found, key))
+            .when(whole(ACCESS_KEY), F.concat(F.regexp_extract(found, ACCESS_KEY_MARK, 0), permute_text(F.regexp_replace(found, ACCESS_KEY_MARK, ""), key)))
+            .when(whole(IBAN), _iban(found, key))
+            .when(whole(LONG_ADDRESS), permute_text(F.lower(found), key, "hexadecimal"))
             .when(whole(ADDRESS), _address(found, key))
             .when(whole(DATE), _date(found, key))
             .otherwise(_digits_into(found, permute_text(F.regexp_replace(found, r"\D", ""), key))))
@@ -139,16 +199,16 @@ def pseudonym(found: Column, key: str) -> Column:
 def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """``docs`` with personal data in its texts replaced by pseudonyms of the same form.
 
-    Covers mail addresses, card numbers with a right check digit, phone and person numbers,
-    IPv4 addresses (whose length can change), dates and long hexadecimal secrets.  Letters of mail addresses count in
-    any case.  Null and empty texts, other columns and repeated rows stay as they are.  Keep
+    Covers mail addresses, card and account numbers (IBAN) with right check digits, phone and
+    person numbers, IPv4 addresses (whose length can change) and IPv6 addresses, dates, long
+    hexadecimal secrets and access keys with a known opening.  Letters of mail addresses count in
+    any case.  Null and empty texts, other columns and repeated rows stay as they are, very long
+    texts are treated whole, and an empty table stays empty.  Keep
     ``key`` secret: who has it can undo the mapping.
     """
     text = F.col(text_column)
-    new = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda found: pseudonym(found, key))
-    between = F.transform(F.split(text, ANY, -1), lambda part: _without_cards(part, key))
-    joined = F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    return docs.withColumn(text_column, F.when(text.rlike(f"{ANY}|{CARD_IN_ANY_GROUPS}"), joined).otherwise(text))
+    new = _replaced(text, F.lit(ANY), lambda found: pseudonym(found, key), lambda part: _without_cards(part, key))
+    return docs.withColumn(text_column, F.when(text.rlike(f"{ANY}|{NUMBERS}"), new).otherwise(text))
 
 
 def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str = EXAMPLE_KEY) -> DataFrame:
