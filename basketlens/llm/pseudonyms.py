@@ -55,6 +55,11 @@ def _digest(key: str, step: Column, half: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), step.cast("string"), half.cast("string")), 256)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _shift(text: Column, digest: Column, letters: str) -> Column:
     """Each letter and digit moved round its own alphabet by the digest's next byte."""
     def moved(char: Column, place: Column) -> Column:
@@ -84,7 +89,7 @@ def permute_text(text: Column, key: str, letters: str = "basic") -> Column:
 
     def step(state: Column, number: Column) -> Column:
         def shifted(part: str, other: str) -> Column:
-            return _shift(state[part], _digest(key, number, state[other]), letters).alias(part)
+            return _once(_digest(key, number, state[other]), lambda digest: _shift(state[part], digest, letters)).alias(part)
         return F.when(number % 2 == 0, F.struct(shifted("a", "b"), state["b"].alias("b"))).otherwise(F.struct(state["a"].alias("a"), shifted("b", "a")))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda state: F.concat(state["a"], state["b"]))
 
@@ -106,10 +111,12 @@ def permute_number(number: Column, high: int, low: int, key: str) -> Column:
 
 def _digits_into(form: Column, digits: Column) -> Column:
     """``form`` with its digits, from first to last, replaced by ``digits``."""
-    def placed(char: Column, place: Column) -> Column:
-        nth = F.length(F.regexp_replace(F.substring(form, F.lit(1), place + 1), r"\D", ""))
-        return F.when(char.between("0", "9"), F.substring(digits, nth, F.lit(1))).otherwise(char)
-    return F.array_join(F.transform(F.split(form, ""), placed), "")
+    def spelled(new: Column) -> Column:
+        def placed(char: Column, place: Column) -> Column:
+            nth = F.length(F.regexp_replace(F.substring(form, F.lit(1), place + 1), r"\D", ""))
+            return F.when(char.between("0", "9"), F.substring(new, nth, F.lit(1))).otherwise(char)
+        return F.array_join(F.transform(F.split(form, ""), placed), "")
+    return _once(digits, spelled)
 
 
 def _card(found: Column, key: str) -> Column:
@@ -134,9 +141,9 @@ def _without_readings(numbers: Column, pattern: str, group: int, key: str, betwe
     cards = F.filter(F.array_distinct(F.regexp_extract_all(numbers, F.lit(pattern), F.lit(group))),
                      lambda found: F.call_function("luhn_check", F.regexp_replace(found, "[ -]", "")))
     # The pattern of exactly these cards is built once, then used.
-    known = F.transform(F.array(F.array_join(cards, "|")), lambda these: F.when(these == "", F.lit("(?!)")).otherwise(
+    known = _once(F.array_join(cards, "|"), lambda these: F.when(these == "", F.lit("(?!)")).otherwise(
         F.concat(F.lit(r"(?<!\d)(?:"), these, F.lit(r")(?!\d)"))))
-    return F.transform(known, lambda these: _replaced(numbers, these, lambda card: _card(card, key), between))[0]
+    return _once(known, lambda these: _replaced(numbers, these, lambda card: _card(card, key), between))
 
 
 def _without_cards(text: Column, key: str) -> Column:
