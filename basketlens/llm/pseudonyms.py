@@ -159,11 +159,15 @@ def _iban(found: Column, key: str) -> Column:
     def remainder(account: Column, opening: Column) -> Column:
         return F.aggregate(F.split(F.concat(account, opening), ""), F.lit(0), lambda so_far, char: F.when(
             char.between("0", "9"), (so_far * 10 + F.ascii(char) - 48) % 97).otherwise((so_far * 100 + F.ascii(char) - 55) % 97))
-    plain = F.regexp_replace(found, " ", "")
-    country, rest = F.substring(plain, 1, 2), F.substring(found, F.lit(5), F.length(found))
-    spelled = F.transform(F.array(permute_text(rest, key)), lambda new: F.concat(
-        country, F.lpad((98 - remainder(F.regexp_replace(new, " ", ""), F.concat(country, F.lit("00")))).cast("string"), 2, "0"), new))
-    return F.when(remainder(F.substring(plain, F.lit(5), F.length(plain)), F.substring(plain, 1, 4)) == 1, spelled[0]).otherwise(found)
+    def replaced(account: Column, after: Column, otherwise: Column) -> Column:
+        plain = F.regexp_replace(account, " ", "")
+        country = F.substring(plain, 1, 2)
+        spelled = _once(permute_text(F.substring(account, F.lit(5), F.length(account)), key), lambda new: F.concat(
+            country, F.lpad((98 - remainder(F.regexp_replace(new, " ", ""), F.concat(country, F.lit("00")))).cast("string"), 2, "0"), new, after))
+        return F.when(remainder(F.substring(plain, F.lit(5), F.length(plain)), F.substring(plain, 1, 4)) == 1, spelled).otherwise(otherwise)
+    # The last group may be a number of its own that follows the account.
+    last = F.regexp_extract(found, " [0-9A-Z]+$", 0)
+    return replaced(found, F.lit(""), replaced(F.substring(found, F.lit(1), F.length(found) - F.length(last)), last, found))
 
 
 def _address(found: Column, key: str) -> Column:
