@@ -7,7 +7,8 @@ until its parts fit.  Each task sorts the suffixes of its group, which puts the
 subtree side by side, and adds up the leaves below each node.
 
 Words are 64-bit hashes that include the language.  Equal suffixes are merged before they are
-sent, so a passage that many documents share costs one row per task.
+sent, so a passage that many documents share costs one row per task.  No phrase is more frequent
+than any two neighbouring words in it, so suffixes end before the first rare pair of words.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,10 @@ CHUNK_WORDS = 1_000_000
 #: Slots of the table that tells rare words from others.  Words that share a slot with a frequent
 #: one are counted needlessly, but rightly.
 SLOTS = 1 << 22
+#: The same for pairs of words: words of text for each slot, and powers of two between which the
+#: table grows.  Its largest size takes 32 MB.
+WORDS_PER_PAIR_SLOT = 8
+PAIR_SLOT_BITS = (20, 28)
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 SEPARATORS = words.WHITE_SPACE + b".,;:!?"
 _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
@@ -78,17 +84,39 @@ def prefix_keys(keys: np.ndarray) -> list[np.ndarray]:
     return found
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, least_words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Frequent words of many texts: keys, languages and how many words follow up to the next
-    rare word or the end of the piece, itself included."""
+def _pair_keys(keys: np.ndarray) -> np.ndarray:
+    """Keys of each word with the next one."""
+    return words.mix(keys[:-1] * _MULTIPLIER + keys[1:])
+
+
+@dataclass
+class FrequentPairs:
+    """Which slots hold pairs of words that may be frequent, one bit for each."""
+
+    bits: np.ndarray
+    slots: int
+
+    def hold(self, pair_keys: np.ndarray) -> np.ndarray:
+        slots = pair_keys & np.uint64(self.slots - 1)
+        return (self.bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, pairs: FrequentPairs | None,
+            least_words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Frequent words of many texts beside other frequent words: keys, languages and how many words
+    follow up to the next rare word, rare pair or end of the piece, the word itself included."""
     held, size = [], 0
     for batch in batches:
         langs = np.array(batch["lang"].to_pylist(), object)
         for _, keys, doc, opens in _runs(batch):
             at = np.flatnonzero(frequent[keys & np.uint64(SLOTS - 1)])
-            starts = np.flatnonzero(opens[at] | (np.diff(at, prepend=-2) != 1))
-            ends = np.append(starts[1:], len(at))[:len(starts)]
-            room = np.repeat(ends, ends - starts) - np.arange(len(at))
+            goes_on = np.zeros(len(at) + 1, bool)
+            goes_on[1:-1] = (np.diff(at) == 1) & ~opens[at[1:]]
+            if pairs is not None:
+                goes_on[1:-1] &= pairs.hold(_pair_keys(keys[at]))
+            beside = goes_on[1:] | goes_on[:-1]
+            at, ends = at[beside], np.flatnonzero(~goes_on[1:][beside]) + 1
+            room = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(at))
             held.append((keys[at], langs[doc[at]], np.minimum(room, MAX_WORDS)))
             size += len(at)
             if size >= least_words:
@@ -98,6 +126,22 @@ def _chunks(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, least_words
         yield tuple(map(np.concatenate, zip(*held, strict=True)))
 
 
+def frequent_pairs(texts: DataFrame, frequent: np.ndarray, total: int, least: int) -> FrequentPairs:
+    """The pairs of neighbouring words that occur ``least`` times, and those that share their slots."""
+    low, high = PAIR_SLOT_BITS
+    slots = 1 << min(max((total // WORDS_PER_PAIR_SLOT).bit_length(), low), high)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, _, room in _chunks(batches, frequent, None, CHUNK_WORDS):
+            found, counts = np.unique(_pair_keys(keys)[room[:-1] > 1] & np.uint64(slots - 1), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts)], ["slot", "n"])
+    held = (texts.mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= least).select("slot").toArrow()["slot"].to_numpy())
+    marks = np.zeros(slots, bool)
+    marks[held] = True
+    return FrequentPairs(np.packbits(marks, bitorder="little"), slots)
+
+
 def _split_depth(prefixes: list[np.ndarray], room: np.ndarray, heavy: list[np.ndarray]) -> np.ndarray:
     """Words of the prefix that decides where each suffix goes; 0 for suffixes that end within
     a heavy prefix, whose nodes are all counted already."""
@@ -122,12 +166,12 @@ def _phrases(matrix: np.ndarray, length: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(matrix) + 1) * length, pa.int32()), pa.array(np.ascontiguousarray(matrix).view(np.int64).ravel()))
 
 
-def extended_prefixes(texts: DataFrame, frequent: np.ndarray, heavy: list[np.ndarray]) -> DataFrame:
+def extended_prefixes(texts: DataFrame, frequent: np.ndarray, pairs: FrequentPairs, heavy: list[np.ndarray]) -> DataFrame:
     """``prefix, lang, phrase, f``: the heavy prefixes of the last level with each next word."""
     length = len(heavy) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, langs, room in _chunks(batches, frequent, CHUNK_WORDS):
+        for keys, langs, room in _chunks(batches, frequent, pairs, CHUNK_WORDS):
             prefixes = prefix_keys(keys)
             extended = np.flatnonzero(np.isin(prefixes[length - 2], heavy[-1]) & (room >= length))
             found, at, counts = np.unique(prefixes[length - 1][extended], return_index=True, return_counts=True)
@@ -138,12 +182,12 @@ def extended_prefixes(texts: DataFrame, frequent: np.ndarray, heavy: list[np.nda
             .groupBy("prefix", "lang", "phrase").agg(F.sum("f").alias("f")))
 
 
-def dealt_suffixes(texts: DataFrame, frequent: np.ndarray, heavy: list[np.ndarray], groups: int) -> DataFrame:
+def dealt_suffixes(texts: DataFrame, frequent: np.ndarray, pairs: FrequentPairs, heavy: list[np.ndarray], groups: int) -> DataFrame:
     """Distinct suffixes of each chunk of text with their counts, packed by group of prefixes."""
     names = ["tree", "lang", "vocabulary", "suffixes", "depths", "counts"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, langs, room in _chunks(batches, frequent, CHUNK_WORDS):
+        for keys, langs, room in _chunks(batches, frequent, pairs, CHUNK_WORDS):
             prefixes = prefix_keys(keys)
             depth = _split_depth(prefixes, room, heavy)
             sent = np.flatnonzero(depth)
@@ -211,6 +255,7 @@ def phrase_counts(texts: DataFrame, counts: DataFrame, least: int) -> DataFrame:
     slots = counts.where(F.col("n") >= least).select(F.col("key").bitwiseAND(SLOTS - 1).cast("int").alias("slot")).distinct().toArrow()
     frequent = np.zeros(SLOTS, bool)
     frequent[slots["slot"].to_numpy()] = True
+    pairs = frequent_pairs(texts, frequent, total, least)
     # Few prefixes are heavy: at most total / GROUP_SUFFIXES for each length.
     level, heavy, found = counts.select(F.col("key").alias("prefix"), F.col("n").alias("f")), [], []
     while len(heavy) < MAX_WORDS - 1:
@@ -221,12 +266,12 @@ def phrase_counts(texts: DataFrame, counts: DataFrame, least: int) -> DataFrame:
             found.append(level.where(F.col("f") > max(least, GROUP_SUFFIXES)).select("lang", "phrase", "f"))
         heavy.append(np.sort(keys.view(np.uint64)))
         if len(heavy) < MAX_WORDS - 1:
-            level = materialize(extended_prefixes(texts, frequent, heavy), "extended-prefixes")
+            level = materialize(extended_prefixes(texts, frequent, pairs, heavy), "extended-prefixes")
     groups = max(1, math.ceil(2 * total / GROUP_SUFFIXES))
 
     def build(packed: pa.Table) -> pa.Table:
         return subtree_counts(packed, least)
-    nodes = dealt_suffixes(texts, frequent, heavy, groups).groupBy("tree").applyInArrow(build, "lang string, phrase array<long>, f long")
+    nodes = dealt_suffixes(texts, frequent, pairs, heavy, groups).groupBy("tree").applyInArrow(build, "lang string, phrase array<long>, f long")
     for extended in found:
         nodes = nodes.unionByName(extended)
     return nodes
