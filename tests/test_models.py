@@ -4,6 +4,7 @@ on small made-up member vectors."""
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from basketlens.operators.agreement import agreement_scores
 from basketlens.operators.clustering import Centroids, Mixture, fit_kmeans, fit_mixture, kmeans_best_of, spend_order
 from basketlens.operators.scaling import Standardizer
 from basketlens.operators.silhouette import exact_silhouette, sampled_silhouette
-from basketlens.operators.ward import cut_tree, ward_tree
+from basketlens.operators.ward import cells_of, cut_tree, nearest_neighbours, placed, ward_tree
 
 
 def blobs(n, seed=7, dims=4):
@@ -112,7 +113,7 @@ def test_distributed_ward_equals_greedy(spark):
     x, _ = blobs(120, seed=11)
     pts = spark.createDataFrame([(i, 1, *map(float, x[i])) for i in range(len(x))],
                                 "node_id long, size long, x0 double, x1 double, x2 double, x3 double")
-    tree = ward_tree(pts, 4, block_rows=40, finish_at=10)
+    tree = ward_tree(pts, 4, cell_rows=8, finish_at=10)
     rows = tree.orderBy("merge_no").collect()
     h = np.array([r["height"] for r in rows])
     assert len(rows) == len(x) - 1
@@ -126,6 +127,34 @@ def test_distributed_ward_equals_greedy(spark):
     assert wss == pytest.approx((h[: len(x) - 4] ** 2).sum() / 2, rel=1e-9)
 
 
+def test_ward_with_equal_distances(spark):
+    x = np.array([[i % 12, i // 12] for i in range(144)], dtype=float)
+    rows = ward_tree(spark.createDataFrame([(i, 1, *map(float, p)) for i, p in enumerate(x)], "node_id long, size long, x0 double, x1 double"),
+                     2, cell_rows=8, finish_at=4).orderBy("merge_no").collect()
+    assert len(rows) == 143 and rows[-1].size == 144
+    assert all(-r.merge_no < min(r.left_node, r.right_node) for r in rows)  # parts are merged before their whole
+    assert sorted(n for r in rows for n in (r.left_node, r.right_node)) == [*range(-142, 0), *range(144)]
+    assert sum(r.height ** 2 for r in rows) / 2 == pytest.approx(((x - x.mean(0)) ** 2).sum(), rel=1e-9)
+
+
+def test_ward_neighbours_from_few_distances(spark):
+    n = 20_000
+    rng = np.random.default_rng(2)
+    x = np.concatenate([rng.lognormal(0, 1, (n - 1, 3)), [[1e4, -1e4, 50.0]]])  # with one point far from all others
+    sizes = rng.integers(1, 4, n).astype(float)
+    rows = pd.DataFrame(x, columns=["x0", "x1", "x2"]).assign(node=[str(i) for i in range(n)], size=sizes)
+    live = spark.createDataFrame(rows).withColumn("nn", F.lit(None).cast("string"))
+    xs = ["x0", "x1", "x2"]
+    found = nearest_neighbours(placed(live, xs, cells_of(live, xs, n, 512)), 3).toPandas().set_index("node")
+    assert len(found) == n
+    assert found["compared"].sum() < 0.15 * n * (n - 1)
+    for i in [*range(0, n, 97), n - 1]:
+        far = ((x - x[i]) ** 2).sum(1) * 2 * sizes * sizes[i] / (sizes + sizes[i])
+        far[i] = np.inf
+        assert found.loc[str(i), "nn"] == str(far.argmin())
+        assert found.loc[str(i), "d2"] == pytest.approx(far.min(), rel=1e-12)
+
+
 def test_kmeans_restarts_and_nearest_mean(spark):
     x, _ = blobs(300, seed=5)
     df = spark.createDataFrame([(i, [float(v) for v in x[i]], float(i % 7)) for i in range(len(x))],
