@@ -80,8 +80,10 @@ def seed_centres(points: DataFrame, dims: int, wanted: list[int], seed: int) ->
     """k-means++ centres for several starts, ``wanted[i]`` for start ``i``: one pass per centre.
 
     A member is drawn with a chance in proportion to its squared distance from the centres so
-    far.  Fewer centres come out where there are fewer distinct members.
+    far.  Fewer centres come out where there are fewer distinct members.  The n-th start with
+    some number of clusters draws the same members, whatever else is wanted.
     """
+    salts = [seed + wanted[:i].count(k) for i, k in enumerate(wanted)]
     centres = [np.zeros((0, dims)) for _ in wanted]
     for turn in range(max(wanted)):
         open_starts = [i for i, k in enumerate(wanted) if len(centres[i]) == turn < k]
@@ -91,7 +93,7 @@ def seed_centres(points: DataFrame, dims: int, wanted: list[int], seed: int) ->
             for start in open_starts:
                 weight = _distances(values, centres[start]).min(axis=1) if turn else np.ones(len(values))
                 with np.errstate(divide="ignore"):
-                    race = -np.log(_uniform(keys, (seed + start) * 1000 + turn)) / weight
+                    race = -np.log(_uniform(keys, salts[start] * 1000 + turn)) / weight
                 first = np.lexsort((*values.T[::-1], race))[0]
                 if np.isfinite(race[first]):
                     rows.append((start, float(race[first]), *values[first].tolist()))

@@ -3,7 +3,7 @@
 import datetime
 
 import numpy as np
-from basketlens.plans import batch, clustering, forecast, ward
+from basketlens.plans import batch, clustering, forecast, silhouettes, ward
 from basketlens.plans.affinity import bought_together, recommended
 from pyspark.sql import functions as F
 
@@ -54,3 +54,27 @@ def test_fitted_spend_sums_agree(spark, small_dir):
     assert sums.shape[1] == 5 and sums.nunique(axis=1).eq(1).all()
     agg, hier = (found[found["method"] == m] for m in ("agg", "hier"))
     assert set(zip(agg.year_month, agg.cluster + 1, agg.amount)) == set(zip(hier.year_month, hier.cluster, hier.amount))
+
+
+def test_cluster_counts(spark, small_dir):
+    z = clustering.standardize_features(spark, small_dir).toPandas().set_index("member_number").sort_index()
+    found = silhouettes.choose_cluster_count(spark, small_dir).toPandas()
+    assert found.groupby("k").size().to_dict() == {k: k for k in range(2, 11)}
+    assert found.groupby("k")["silhouette"].nunique().eq(1).all()
+    for k, rows in found.groupby("k"):
+        centres = np.array(rows["centroid"].tolist())
+        far = ((z.to_numpy()[:, None] - centres[None]) ** 2).sum(axis=2)
+        assert np.array_equal(np.bincount(far.argmin(axis=1), minlength=k), rows["members"])
+        cost = rows["cost"].iat[0]
+        assert np.isclose(cost, far.min(axis=1).sum()) and np.isclose(cost + (rows["members"] * (centres ** 2).sum(axis=1)).sum(), (z.to_numpy() ** 2).sum())
+        if k == 4:
+            stored = clustering.kmeans_restarts(spark, small_dir).toPandas().set_index("member_number").sort_index()["cluster"]
+            assert len(set(zip(stored, far.argmin(axis=1)))) == 4
+    best = found[found["best"]]
+    assert best["k"].nunique() == 1 and best["silhouette"].iat[0] == found["silhouette"].max()
+
+
+def test_cluster_counts_without_members(spark, tmp_path, small_dir):
+    for table in ("purchase_lines", "products"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert silhouettes.choose_cluster_count(spark, str(tmp_path)).count() == 0

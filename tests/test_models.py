@@ -94,6 +94,14 @@ def test_blocked_silhouette_equals_brute_force(spark):
     assert samp["m0"]["silhouette"] == pytest.approx(got["m0"], abs=1e-12)
 
 
+def test_silhouette_of_equal_members(spark):
+    x = np.repeat([[0.0, 0.0], [1.0, 0.5], [4.0, 1.0]], [150, 40, 1], axis=0)
+    lab, mixed = np.repeat([0, 1, 2], [150, 40, 1]), np.arange(191) % 3
+    got = {r["method"]: r["silhouette"] for r in exact_silhouette(_labelled(spark, x, [lab, mixed]), ["m0", "m1"], 2, block_rows=2).collect()}
+    assert got["m0"] == pytest.approx(brute_silhouette(x, lab), abs=1e-12)
+    assert got["m1"] == pytest.approx(brute_silhouette(x, mixed), abs=1e-12)
+
+
 def greedy_heights(x):
     """Ward heights by merging the closest pair of all, one pair at a time."""
     centres, sizes, heights = x.copy(), np.ones(len(x)), []
