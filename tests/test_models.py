@@ -13,7 +13,7 @@ from basketlens.operators.agreement import agreement_scores
 from basketlens.operators.clustering import Centroids, Mixture, fit_kmeans, fit_mixture, kmeans_best_of, spend_order
 from basketlens.operators.scaling import Standardizer
 from basketlens.operators.silhouette import exact_silhouette, sampled_silhouette
-from basketlens.operators.ward import cells_of, cut_tree, nearest_neighbours, placed, ward_tree
+from basketlens.operators.ward import cells_of, cut_tree, merge_inside, merged_in_cells, nearest_neighbours, placed, ward_tree
 
 
 def blobs(n, seed=7, dims=4):
@@ -145,6 +145,20 @@ def test_ward_with_equal_distances(spark):
     assert sum(r.height ** 2 for r in rows) / 2 == pytest.approx(((x - x.mean(0)) ** 2).sum(), rel=1e-9)
 
 
+def test_ward_merges_many_clusters_inside_their_cells(spark):
+    n, xs = 6_000, ["x0", "x1", "x2"]
+    x, sizes = np.random.default_rng(5).lognormal(0, 1, (n, 3)), np.ones(n)
+    live = spark.createDataFrame(pd.DataFrame(x, columns=xs).assign(node=[str(i) for i in range(n)], size=sizes))
+    found = merged_in_cells(placed(live, xs, cells_of(live, xs, n, 1000)), 3, "m1").toPandas()
+    made = found[found["left"].notna()]
+    assert len(made) > n / 3 and found["left"].isna().sum() == n - len(made)
+    # Each is a merge of the whole tree too.
+    whole, _ = merge_inside(x, sizes, lambda x, _: np.full(len(x), np.inf))
+    heights = np.sort([merge[3] for merge in whole])
+    nearest = heights[np.clip(np.searchsorted(heights, made["height"] * (1 - 1e-9)), 0, n - 2)]
+    assert np.allclose(nearest, made["height"], rtol=1e-9)
+
+
 def test_ward_neighbours_from_few_distances(spark):
     n = 20_000
     rng = np.random.default_rng(2)
