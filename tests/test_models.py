@@ -2,6 +2,7 @@
 on small made-up member vectors."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from basketlens.operators import clustering
 from basketlens.operators.agreement import agreement_scores
 from basketlens.operators.clustering import Centroids, Mixture, fit_kmeans, fit_mixture, kmeans_best_of, spend_order
 from basketlens.operators.scaling import Standardizer
-from basketlens.operators.silhouette import exact_silhouette, sampled_silhouette
+from basketlens.operators.silhouette import distance_sums, exact_silhouette, sampled_silhouette
 from basketlens.operators.ward import cells_of, cut_tree, merge_inside, merged_in_cells, nearest_neighbours, placed, ward_tree
 
 
@@ -262,3 +263,17 @@ def test_nearest_centroid_ties_and_missing(spark):
     got = df.select(cid, dist).collect()
     assert got[0][0] == 0 and got[0][1] == 1.0
     assert got[1][0] == 1 and got[2][0] is None and got[2][1] is None
+
+
+def test_distance_sums_keep_close_pairs_and_memory_small():
+    rng = np.random.default_rng(8)
+    x = rng.lognormal(0, 1, (3_000, 4))
+    x[:500] += 1e5  # far from the rest, where products lose the digits of small distances
+    labels = np.eye(3)[rng.integers(0, 3, len(x))]
+    tracemalloc.start()
+    found = distance_sums(x[::10], x, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(found, [np.sqrt(((x - row) ** 2).sum(axis=1)) @ labels for row in x[::10]], rtol=1e-11)
+    assert peak < 8e6
+    assert not distance_sums(x[:1], x[[0, 0]], np.eye(2)).any()
