@@ -8,7 +8,7 @@ job by name.  Each file is read whole by one task; for workbooks (.xlsx)
 
 from __future__ import annotations
 
-import io
+from itertools import islice
 from urllib.parse import unquote
 
 import pandas as pd
@@ -34,6 +34,9 @@ OUT = T.StructType([
     T.StructField("m", T.IntegerType()),
 ])
 
+#: Workbook rows that a task holds at once.
+ROWS_AT_ONCE = 20_000
+
 
 def _file_name(path: str) -> str:
     return unquote(path.rsplit("/", 1)[-1])
@@ -43,27 +46,24 @@ def _parse_workbooks(batches):
     from basketlens.sources.workbook import first_sheet_rows
     names = SCORE_FILE.fieldNames()
     for pdf in batches:
-        out = []
         for path, content in zip(pdf["path"], pdf["content"]):
             rows = first_sheet_rows(bytes(content))
             name = _file_name(path)
-            if not rows:
+            header = next(rows, None)
+            if header is None:
                 raise ValueError(f"{name}: empty workbook")
-            header = [(h or "").strip() for h in rows[0]]
+            header = [(h or "").strip() for h in header]
             missing = [c for c in names if c not in header]
             if missing:
                 raise ValueError(f"{name}: missing column(s) {', '.join(missing)}")
             idx = [header.index(c) for c in names]
-            for r in rows[1:]:
-                vals = [r[i] if i < len(r) else None for i in idx]
-                out.append([name] + vals)
-        frame = pd.DataFrame(out, columns=["upload_name"] + names)
-        typed = pd.DataFrame({
-            "row_id": pd.to_numeric(frame["row_id"]).astype("Int64"),
-            "upload_name": frame["upload_name"],
-            **{c: pd.to_numeric(frame[c]).astype("Int32") for c in ["r", "f", "m"]},
-        })
-        yield typed
+            while some := list(islice(rows, ROWS_AT_ONCE)):
+                frame = pd.DataFrame([[r[i] if i < len(r) else None for i in idx] for r in some], columns=names)
+                yield pd.DataFrame({
+                    "row_id": pd.to_numeric(frame["row_id"]).astype("Int64"),
+                    "upload_name": name,
+                    **{c: pd.to_numeric(frame[c]).astype("Int32") for c in ["r", "f", "m"]},
+                })
 
 
 def read_scoring_folder(spark: SparkSession, folder: str) -> DataFrame:
