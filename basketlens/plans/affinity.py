@@ -12,6 +12,10 @@ from basketlens.sources import tables
 
 #: Products of one member that a task pairs with all others of that member.
 BASKET_PART = 256
+#: Members with at most so many products are served from the first partners of each product.
+SMALL_BASKET = 64
+#: Products whose first partners are sent to every task.  A larger catalogue is joined instead.
+SENT_PRODUCTS = 50_000
 
 
 def products_bought(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -56,17 +60,29 @@ def recommended(bought: DataFrame, pairs: DataFrame, count: int) -> DataFrame:
     """
     partners = pairs.select("product_id", "other_product_id", "confidence", F.row_number().over(
         Window.partitionBy("product_id").orderBy(F.desc("confidence"), "other_product_id")).alias("place"))
+    # Offers are many times the products bought.  They stay in the task that holds their member.
+    baskets = bought.groupBy("member_number").agg(F.collect_list("product_id").alias("own")).withColumn("size", F.size("own"))
+    first = (partners.where(F.col("place") < SMALL_BASKET + count).groupBy("product_id")
+             .agg(F.array_sort(F.collect_list(F.struct("place", "other_product_id", "confidence"))).alias("partners")))
+    if pairs.select("product_id").distinct().count() <= SENT_PRODUCTS:
+        first = F.broadcast(first)
+    offer = F.explode(F.slice("partners", F.lit(1), F.col("size") - 1 + count)).alias("offer")
+    small = (baskets.where(F.col("size") <= SMALL_BASKET).select("*", F.explode("own").alias("product_id"))
+             .join(first, "product_id").select("member_number", "own", offer)
+             .where(~F.array_contains("own", F.col("offer.other_product_id")))
+             .groupBy("member_number", F.col("offer.other_product_id").alias("product_id")).agg(F.max("offer.confidence").alias("score")))
+
     known = partners.groupBy("product_id").agg(F.max("place").alias("partners"))
-    sizes = bought.groupBy("member_number").agg(F.count("*").alias("size"))
     looked_at = F.sequence(F.lit(1), F.least(F.col("size") - 1 + count, "partners").cast("int"))
-    offers = (bought.join(sizes, "member_number").join(known, "product_id")
-              .select("member_number", "product_id", F.explode(looked_at).alias("place"))
-              .join(partners, ["product_id", "place"])
-              .groupBy("member_number", F.col("other_product_id").alias("product_id")).agg(F.max("confidence").alias("score"))
-              .join(bought, ["member_number", "product_id"], "left_anti"))
+    large = (baskets.where(F.col("size") > SMALL_BASKET).select("member_number", "size", F.explode("own").alias("product_id"))
+             .join(known, "product_id").select("member_number", "product_id", F.explode(looked_at).alias("place"))
+             .join(partners, ["product_id", "place"])
+             .groupBy("member_number", F.col("other_product_id").alias("product_id")).agg(F.max("confidence").alias("score"))
+             .join(bought, ["member_number", "product_id"], "left_anti"))
+
     best = Window.partitionBy("member_number").orderBy(F.desc("score"), "product_id")
-    return (offers.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
-            .select("member_number", "rank", "product_id", "score"))
+    ranked = [offers.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count) for offers in (small, large)]
+    return ranked[0].unionByName(ranked[1]).select("member_number", "rank", "product_id", "score")
 
 
 def _stored_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
