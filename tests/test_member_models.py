@@ -3,6 +3,7 @@
 import datetime
 
 import numpy as np
+from basketlens.operators.clustering import HALF_BITS, _distances, _halves, _nearest
 from basketlens.plans import batch, clustering, forecast, silhouettes, ward
 from basketlens.plans.affinity import bought_together, recommended
 from pyspark.sql import functions as F
@@ -78,3 +79,15 @@ def test_cluster_counts_without_members(spark, tmp_path, small_dir):
     for table in ("purchase_lines", "products"):
         spark.read.parquet(f"{small_dir}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     assert silhouettes.choose_cluster_count(spark, str(tmp_path)).count() == 0
+
+
+def test_sums_of_a_block_are_exact():
+    steps = np.array([[2 ** 52 + 1, -(2 ** 52) - 3, 2 ** 40 + 7] * 3000, [-1, 2, 5] * 3000])
+    upper, lower = _halves(steps).sum(axis=1).astype(np.int64).reshape(2, 2)
+    assert ((upper << HALF_BITS) + lower).tolist() == steps.sum(axis=1).tolist()
+
+
+def test_ties_go_to_the_first_centre():
+    values = np.array([[0.0, 1.0, 2.0, 3.0]])
+    nearest, least = _nearest(_distances(values, np.array([[0.0], [2.0], [2.0]])))
+    assert nearest.tolist() == [0, 0, 1, 1] and least.tolist() == [0.0, 1.0, 0.0, 1.0]
