@@ -14,7 +14,7 @@ from basketlens.operators.agreement import agreement_scores
 from basketlens.operators.clustering import Centroids, Mixture, fit_kmeans, fit_mixture, kmeans_best_of, spend_order
 from basketlens.operators.scaling import Standardizer
 from basketlens.operators.silhouette import distance_sums, exact_silhouette, sampled_silhouette
-from basketlens.operators.ward import cells_of, cut_tree, merge_inside, merged_in_cells, nearest_neighbours, placed, ward_tree
+from basketlens.operators.ward import Cells, cells_of, cut_tree, merge_inside, merged_in_cells, nearest_neighbours, placed, ward_tree
 
 
 def blobs(n, seed=7, dims=4):
@@ -160,6 +160,14 @@ def test_ward_merges_many_clusters_inside_their_cells(spark):
     assert np.allclose(nearest, made["height"], rtol=1e-9)
 
 
+def test_ward_cells_stay_small_where_many_members_share_a_value():
+    rng = np.random.default_rng(5)
+    # The widest feature has its largest value in three of four members.
+    points = np.column_stack([np.where(rng.random(8_000) < 0.75, 10.0, rng.random(8_000)), rng.random(8_000)])
+    cells = np.bincount(Cells.over(points, 5).of(points), minlength=32)
+    assert cells.max() < 2 * 8_000 / 32
+
+
 def test_ward_neighbours_from_few_distances(spark):
     n = 20_000
     rng = np.random.default_rng(2)
