@@ -9,11 +9,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.operators import clustering
+from basketlens.operators import clustering, ward
 from basketlens.operators.agreement import agreement_scores
 from basketlens.operators.clustering import Centroids, Mixture, fit_kmeans, fit_mixture, kmeans_best_of, spend_order
 from basketlens.operators.scaling import Standardizer
 from basketlens.operators.silhouette import distance_sums, exact_silhouette, sampled_silhouette
+from basketlens.operators.staging import materialize
 from basketlens.operators.ward import Cells, cells_of, cut_tree, merge_inside, merged_in_cells, nearest_neighbours, placed, ward_tree
 
 
@@ -146,6 +147,19 @@ def test_ward_with_equal_distances(spark):
     assert sum(r.height ** 2 for r in rows) / 2 == pytest.approx(((x - x.mean(0)) ** 2).sum(), rel=1e-9)
 
 
+def test_cutting_a_tree_follows_its_merges_alone(spark, monkeypatch):
+    stored = []
+
+    def store(df, name, path=None):
+        stored.append(materialize(df, name, path))
+        return stored[-1]
+    monkeypatch.setattr(ward, "materialize", store)
+    # Member 9 is merged last, so it is a cluster of its own.
+    tree = spark.createDataFrame([(1, 0, 3, 1.0, 2), (2, 5, 7, 2.0, 2), (3, -1, 4, 3.0, 3), (4, -3, -2, 8.0, 5), (5, -4, 9, 9.0, 6)], ward.TREE_SCHEMA)
+    assert {row.node: row.cluster for row in cut_tree(tree, 3).collect()} == {0: 0, 3: 0, 4: 0, 5: 1, 7: 1, 9: 2}
+    assert {row.node for table in stored for row in table.collect()} == {-1}
+
+
 def test_ward_merges_many_clusters_inside_their_cells(spark):
     n, xs = 6_000, ["x0", "x1", "x2"]
     x, sizes = np.random.default_rng(5).lognormal(0, 1, (n, 3)), np.ones(n)
